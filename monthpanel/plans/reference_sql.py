@@ -22,6 +22,7 @@ def _fragments() -> dict[str, str]:
     sep = ",\n  "
     return {
         "labels": (SQL_DIR / "_labels.sql").read_text().strip(),
+        "universe": (SQL_DIR / "_universe.sql").read_text().strip(),
         "prebuy": sep.join(
             [f"coalesce(max(b.{f}), 0)::INTEGER AS prebuy_{f}" for f in flags]
             + [f"coalesce(sum(b.{f}), 0)::BIGINT AS cnt_prebuy_{f}" for f in flags]),
