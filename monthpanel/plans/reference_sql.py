@@ -24,6 +24,7 @@ def _fragments() -> dict[str, str]:
         "labels": (SQL_DIR / "_labels.sql").read_text().strip(),
         "universe": (SQL_DIR / "_universe.sql").read_text().strip(),
         "geo": (SQL_DIR / "_geo.sql").read_text().strip(),
+        "vectors": (SQL_DIR / "_vectors.sql").read_text().strip(),
         "prebuy": sep.join(
             [f"coalesce(max(b.{f}), 0)::INTEGER AS prebuy_{f}" for f in flags]
             + [f"coalesce(sum(b.{f}), 0)::BIGINT AS cnt_prebuy_{f}" for f in flags]),
@@ -42,6 +43,25 @@ def _fragments() -> dict[str, str]:
     }
 
 
+def _centroid_fragments() -> dict[str, str]:
+    labels = [*TARGET_COLS, "is_target"]
+    sep = ",\n  "
+    suffix = {lab: ("" if lab == "is_target" else f"_{lab}") for lab in labels}
+    pick = sep.join(f"max(s.cs) FILTER (WHERE s.label = '{lab}' AND s.class = {cls}) AS cos_sim_{lab}_{tag}"
+                    for lab in labels for cls, tag in ((1, "good"), (0, "bad")))
+    cols = sep.join(f"cos_sim_{lab}_{tag}" for lab in labels for tag in ("good", "bad"))
+    contrasts = []
+    for lab in labels:
+        g, b = f"cos_sim_{lab}_good", f"cos_sim_{lab}_bad"
+        contrasts += [f"abs({b} - {g}) AS dist{suffix[lab]}", f"{b} - {g} AS diff{suffix[lab]}",
+                      f"{b} / ({g} + 0.000001) AS rel{suffix[lab]}"]
+    for tag in ("good", "bad"):
+        lst = "[" + ", ".join(f"cos_sim_{lab}_{tag}" for lab in labels) + "]"
+        contrasts += [f"list_avg({lst}) AS {tag}_mean", f"list_max({lst}) AS {tag}_max",
+                      f"list_min({lst}) AS {tag}_min", f"list_sum({lst}) AS {tag}_sum"]
+    return {"cos_pick": pick, "cos_cols": cols, "contrasts": sep.join(contrasts)}
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
@@ -49,6 +69,9 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name`` with its column lists filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for key, value in _fragments().items():
+    body = (SQL_DIR / "_centroid_body.sql").read_text().strip()
+    body = body.replace("{source}", "q" if name.startswith("sequence") else "d")
+    text = text.replace("{centroid_body}", body)
+    for key, value in {**_fragments(), **_centroid_fragments()}.items():
         text = text.replace("{" + key + "}", value)
     return text

@@ -30,12 +30,21 @@ def _norm(v, digits):
     return v
 
 
+def _close(x, y, tol):
+    if isinstance(x, float) and isinstance(y, float):
+        return (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
 def rows_of(records, columns, digits):
-    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in records), key=repr)
+    return sorted(([r[c] for c in columns] for r in records),
+                  key=lambda row: repr(tuple(_norm(v, digits) for v in row)))
 
 
-def assert_same(spark_df, con, sql, digits=6):
-    """Same columns, same multiset of rows (floats rounded to ``digits``)."""
+def assert_same(spark_df, con, sql, digits=3, tol=1e-6):
+    """Same columns, same multiset of rows (floats equal to ``tol``, relative or absolute)."""
     rel = con.sql(sql)
     cols = rel.columns
     assert list(spark_df.columns) == cols, f"columns differ:\n{spark_df.columns}\n{cols}"
@@ -43,6 +52,6 @@ def assert_same(spark_df, con, sql, digits=6):
     got = [r.asDict() for r in spark_df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     a, b = rows_of(got, cols, digits), rows_of(expected, cols, digits)
-    if a != b:
-        diff = [(x, y) for x, y in zip(a, b) if x != y][:3]
-        raise AssertionError(f"rows differ, first: {diff}")
+    bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, tol) for p, q in zip(x, y))]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ, first: {repr(bad[:2])[:1500]}")
