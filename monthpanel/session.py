@@ -52,3 +52,11 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, job: str) -> str:
     """A new, unused output path for one run of ``job`` inside the work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
