@@ -81,9 +81,19 @@ def with_flags(labels: DataFrame, exactly_k: int = 2) -> DataFrame:
     return labels.select("*", *[c.alias(n) for n, c in flags.items()])
 
 
+def combined_flag_names(targets: list[str] = TARGET_COLS) -> list[str]:
+    """Names of ``flag_columns`` in their order, without building any column."""
+    nums = [_num(c) for c in targets]
+    return ([f"is_target_{a}_{b}" for a, b in combinations(nums, 2)]
+            + [f"is_target_{''.join(t)}" for t in combinations(nums, 3)]
+            + [f"is_target_{a}_and_{b}" for a, b in combinations(nums, 2)]
+            + [f"is_target_and_{''.join(t)}" for t in combinations(nums, 3)]
+            + ["is_target_cnt"])
+
+
 def history_flag_names(targets: list[str] = TARGET_COLS) -> list[str]:
     """The 22 flags summed by population totals and prior-purchase features."""
-    names = list(flag_columns(targets))
+    names = combined_flag_names(targets)
     ors = [n for n in names if "_and_" not in n and n != "is_target_cnt"]
     ands = [n for n in names if n.startswith("is_target_") and "_and_" in n
             and not n.startswith("is_target_and_")]
