@@ -44,11 +44,28 @@ def array_mean(a: Column) -> Column:
     return array_sum(a) / F.size(a)
 
 
+def array_moments(a: Column) -> Column:
+    """One pass over the elements: struct(n, mean, m2) by Welford's update.
+
+    ``m2`` is the sum of squared deviations from the mean, accumulated without
+    the cancellation of the sum-of-squares formula.
+    """
+    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).cast("double").alias("mean"),
+                    F.lit(0.0).cast("double").alias("m2"))
+
+    def step(acc: Column, x: Column) -> Column:
+        n = acc["n"] + 1
+        mean = acc["mean"] + (x - acc["mean"]) / n
+        return F.struct(n.alias("n"), mean.alias("mean"),
+                        (acc["m2"] + (x - acc["mean"]) * (x - mean)).alias("m2"))
+
+    return F.aggregate(a, zero, step)
+
+
 def array_pop_std(a: Column) -> Column:
-    """Population standard deviation of the elements (two-pass, for accuracy)."""
-    mean = array_mean(a)
-    sq = F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, v: acc + (v - mean) * (v - mean))
-    return F.sqrt(sq / F.size(a))
+    """Population standard deviation of the elements (one Welford pass)."""
+    m = array_moments(a)
+    return F.sqrt(m["m2"] / m["n"])
 
 
 def array_median(a: Column) -> Column:
@@ -67,14 +84,18 @@ def chunks(a: Column, size: int) -> Column:
                        lambda i: F.slice(a, i * size + 1, F.lit(size)))
 
 
-def element_stats(a: Column, prefix: str = "", median: bool = True) -> list[Column]:
-    """min, max, sum, population std, mean (and median) of one array's elements."""
+def element_stats(a: Column, moments: Column, prefix: str = "", median: bool = True) -> list[Column]:
+    """min, max, sum, population std, mean (and median) of one array's elements.
+
+    ``moments`` is ``array_moments(a)`` already projected as a column, so the
+    one Welford pass runs once per row however many statistics read it.
+    """
     cols = [
         F.array_min(a).alias(f"{prefix}min"),
         F.array_max(a).alias(f"{prefix}max"),
-        array_sum(a).alias(f"{prefix}sum"),
-        array_pop_std(a).alias(f"{prefix}std"),
-        array_mean(a).alias(f"{prefix}mean"),
+        (moments["mean"] * moments["n"]).alias(f"{prefix}sum"),
+        F.sqrt(moments["m2"] / moments["n"]).alias(f"{prefix}std"),
+        moments["mean"].alias(f"{prefix}mean"),
     ]
     if median:
         cols.append(array_median(a).alias(f"{prefix}median"))

@@ -24,7 +24,7 @@ from monthpanel.functions.calendar import (
     report_month_of_time,
 )
 from monthpanel.functions.vectors import (
-    array_sum, chunks, cosine, element_stats, euclidean, norm,
+    array_moments, array_sum, chunks, cosine, element_stats, euclidean, norm,
 )
 from monthpanel.sources.schemas import TARGET_COLS
 
@@ -56,8 +56,9 @@ def part_stats(vectors: DataFrame, vec_col: str, size: int, keys: list[str]) ->
     v = F.col(vec_col).cast("array<double>")
     parts = F.concat(F.array(v), chunks(v, size))
     exploded = vectors.where(F.col(vec_col).isNotNull()) \
-        .select(*keys, F.posexplode(parts).alias("part", "_p"))
-    return exploded.select(*keys, "part", *element_stats(F.col("_p"), prefix="", median=True)) \
+        .select(*keys, F.posexplode(parts).alias("part", "_p")) \
+        .withColumn("_m", array_moments(F.col("_p")))
+    return exploded.select(*keys, "part", *element_stats(F.col("_p"), F.col("_m"), prefix="", median=True)) \
         .select(*keys, "part", *[F.col(s).alias(f"{s}_value") for s in ("min", "max", "sum", "std", "mean", "median")])
 
 
@@ -213,7 +214,8 @@ def chunk_rollup(dialogs: DataFrame, size: int = 64, vec_col: str = "embedding")
     vecs = scoped_vectors(dialogs, vec_col, first_month=_back(FIRST_FEATURE_MONTH, 5))
     per_chunk = vecs.select("client_id", "em", F.posexplode(chunks(F.col("vec").cast("array<double>"), size))
                             .alias("chunk", "_c")) \
-        .select("client_id", "em", "chunk", *element_stats(F.col("_c"), median=False))
+        .withColumn("_m", array_moments(F.col("_c"))) \
+        .select("client_id", "em", "chunk", *element_stats(F.col("_c"), F.col("_m"), median=False))
     windowed = explode_windows(per_chunk, {"month": 1, "half_year": 6})
     aggs = [F.count(F.lit(1)).alias("n_dialogs")]
     fns = {"min": F.min, "max": F.max, "mean": F.avg, "sum": F.sum}
