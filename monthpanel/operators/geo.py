@@ -251,3 +251,33 @@ def top_cell_enrichment(monthly: DataFrame, labels: DataFrame, targets: list[str
         F.col("mode_cell").alias("mode_geohash_4"), "count_trx", "uniq_clients",
         *[f"cur_sum_{c}" for c in targets],
         *[(F.col(f"cur_sum_{c}") / F.col("uniq_clients")).alias(f"cur_sum_{c}__by_clients") for c in targets])
+
+
+PROFILE_STATS = ["cnt", "sum_ids", "mode_cell", "nunique", "cnt_mode", "prc_visit"]
+
+
+def geo_feature_block(events: DataFrame, labels: DataFrame, sample: DataFrame) -> DataFrame:
+    """The 58 location features per sampled (client_id, report_next_end).
+
+    Visits are first restricted to the sampled (client, R) pairs (a semi-join
+    on the pre-aggregated counts), then: 18 month and 18 half-year profile
+    columns (six statistics at three levels) and 22 statistics of the
+    client's most visited level-4 cell of the month, over sampled visitors.
+    """
+    keys = sample.select("client_id", (month_index(F.col("report_next_end")) - 1).alias("fm")).distinct()
+    windowed = to_windows(monthly_counts(events))
+    sampled = per_client_cell(windowed.join(keys, ["client_id", "fm"], "left_semi"))
+    profile = client_geo_profile(sampled)
+    wide_aggs = []
+    for w, prefix in (("month", "geo_"), ("half_year", "ftime_geo_")):
+        for lvl in GEO_LEVELS:
+            for s in PROFILE_STATS:
+                wide_aggs.append(F.max(F.when((F.col("time_window") == w) & (F.col("cell_level") == lvl),
+                                              F.col(s))).alias(f"{prefix}{s}_geohash_{lvl}"))
+    wide = profile.groupBy("client_id", "report_next_end").agg(*wide_aggs)
+    rates = cell_label_rates(sampled, window_label_sums(labels))
+    features = (wide.join(rates, (wide.geo_mode_cell_geohash_4 == rates.geohash_4)
+                          & (wide.report_next_end == rates.report_next_end), "left")
+                .drop(rates.report_next_end).drop("geohash_4"))
+    spine = keys.select("client_id", report_month(F.col("fm")).alias("report_next_end"))
+    return spine.join(features, ["client_id", "report_next_end"], "left")

@@ -243,4 +243,6 @@ def label_history_features(spark: SparkSession, labels: DataFrame,
     client = client_history(labels, first_month=first_month, last_month=last_month)
     lags = population_lags(spark, population_month_totals(labels),
                            first_month=first_month, last_month=last_month)
-    return client.join(F.broadcast(lags), "report_next_end", "left")
+    features = [c for c in client.columns if c not in ("client_id", "report_next_end")]
+    return client.join(F.broadcast(lags), "report_next_end", "left") \
+        .select("client_id", "report_next_end", *features, *[c for c in lags.columns if c != "report_next_end"])

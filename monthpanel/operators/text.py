@@ -151,21 +151,22 @@ def topic_features(dialogs: DataFrame, prototypes: DataFrame, spine: DataFrame)
     windowed = explode_windows(scored.select("client_id", "em", "scores"),
                                {w: span for w, (_, span) in TOPIC_WINDOWS.items()})
     keys = spine.select("client_id", "fm").distinct()
+    prefix = F.create_map(*[x for w, (p, _) in TOPIC_WINDOWS.items() for x in (F.lit(w), F.lit(p))])
+    name_arr = F.array(*[F.lit(n) for n in names])
     long = (windowed.join(keys, ["client_id", "fm"], "left_semi")
             .select("client_id", "fm", "time_window", F.posexplode("scores").alias("_i", "_s"))
             .groupBy("client_id", "fm", "time_window", "_i")
             .agg(F.sum("_s").alias("sum"), F.avg("_s").alias("mean"), F.min("_s").alias("min"),
                  F.max("_s").alias("max"), F.coalesce(F.stddev_samp("_s"), F.lit(0.0)).alias("std")))
-    aggs = []
-    for window, (prefix, _) in TOPIC_WINDOWS.items():
-        for i, name in enumerate(names):
-            for stat in TOPIC_STATS:
-                aggs.append(F.max(F.when((F.col("time_window") == window) & (F.col("_i") == i), F.col(stat)))
-                            .alias(f"{prefix}{stat}_{name}"))
-    wide = long.groupBy("client_id", "fm").agg(*aggs)
+    stacked = long.select("client_id", "fm", "time_window", "_i", F.explode(F.array(*[
+        F.struct(F.lit(stat).alias("stat"), F.col(stat).alias("v")) for stat in TOPIC_STATS])).alias("_sv"))
+    column = F.concat(prefix[F.col("time_window")], F.col("_sv.stat"), F.lit("_"),
+                      F.element_at(name_arr, F.col("_i") + 1))
+    columns = [f"{p}{stat}_{n}" for p, _ in TOPIC_WINDOWS.values() for n in names for stat in TOPIC_STATS]
+    wide = (stacked.select("client_id", "fm", column.alias("_col"), F.col("_sv.v").alias("v"))
+            .groupBy("client_id", "fm").pivot("_col", columns).agg(F.first("v")))
     return keys.join(wide, ["client_id", "fm"], "left") \
-        .select("client_id", report_month(F.col("fm")).alias("report_next_end"),
-                *[c for c in wide.columns if c not in ("client_id", "fm")])
+        .select("client_id", report_month(F.col("fm")).alias("report_next_end"), *columns)
 
 
 def extreme_matches(dialogs: DataFrame, probes: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthpanel.functions.calendar import month_index
-from monthpanel.operators import history, text, vectors as vec
-from monthpanel.plans import geo_jobs, history_jobs, sampling_jobs
+from monthpanel.operators import geo as geo_ops, history, text, vectors as vec
+from monthpanel.operators.reshape import pivot_wide
+from monthpanel.plans import history_jobs, sampling_jobs
 from monthpanel.plans.common import clean_all_labels, materialise
 from monthpanel.plans.vector_jobs import SEQUENCE_CHUNK, _dialogs, _sequences
 from monthpanel.session import path_is_dir, work_dir
@@ -51,22 +52,6 @@ def refresh_report_month(spark: SparkSession, tables_dir: str, report_month: str
     return stored.where(F.col("report_next_end") == F.lit(r0)).select("client_id", "report_next_end", *trailing)
 
 
-def _pivot(long: DataFrame, by: list[str], pivots: dict[str, list], values: list[str], prefix: str) -> DataFrame:
-    """Long block -> one wide row per ``by`` key, with explicit pivot values (one aggregation)."""
-    aggs = []
-    combos = [[]]
-    for col, vals in pivots.items():
-        combos = [c + [(col, v)] for c in combos for v in vals]
-    for combo in combos:
-        cond = None
-        for col, v in combo:
-            term = F.col(col) == F.lit(v)
-            cond = term if cond is None else cond & term
-        tag = "_".join(str(v) for _, v in combo)
-        aggs += [F.max(F.when(cond, F.col(v))).alias(f"{prefix}{tag}_{v}") for v in values]
-    return long.groupBy(*by).agg(*aggs)
-
-
 def feature_table_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One model-ready row per sampled (client, R): history, location, dialog and sequence blocks.
 
@@ -76,21 +61,23 @@ def feature_table_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = sampling_jobs.build_training_sample(spark, tables_dir)
     keys = sample.select(*KEYS, "type")
     hist = history_jobs.label_history_features(spark, tables_dir)
-    geo = geo_jobs.geo_features(spark, tables_dir)
+    geo = materialise(spark, geo_ops.geo_feature_block(read_table(spark, tables_dir, "geo_events"),
+                                                       clean_all_labels(spark, tables_dir), sample),
+                      "geo_features", partition_by=["report_next_end"])
     dialogs = _dialogs(spark, tables_dir)
     sampled_months = keys.select("client_id", (month_index(F.col("report_next_end")) - 1).alias("fm"))
     chunks = vec.chunk_rollup(dialogs).join(keys.select(*KEYS), KEYS, "left_semi")
-    chunk_wide = _pivot(chunks, KEYS, {"time_window": ["month", "half_year"], "chunk": list(range(12))},
+    chunk_wide = pivot_wide(chunks, KEYS, {"time_window": ["month", "half_year"], "chunk": list(range(12))},
                         [f"{a}__{s}" for a in vec.CHUNK_AGGS for s in vec.CHUNK_STATS], "chunk_")
     traj = vec.trajectory_features(dialogs).join(keys.select(*KEYS), KEYS, "left_semi")
-    traj_wide = _pivot(traj, KEYS, {"time_window": ["month", "expanding"]},
+    traj_wide = pivot_wide(traj, KEYS, {"time_window": ["month", "expanding"]},
                        ["n_vectors", "sum_embedding", "embedding_variance", "embedding_entropy",
                         "min_distance", "max_distance", "mean_step", "path_length"], "traj_")
     protos = text.topic_prototypes(read_table(spark, tables_dir, "topic_examples"), text.hashing_encoder_factory())
     topics = text.topic_features(dialogs, protos, sampled_months)
     seq = vec.part_stats(_sequences(spark, tables_dir), "emb_trx", SEQUENCE_CHUNK, ["kind", *KEYS]) \
         .join(keys.select(*KEYS), KEYS, "left_semi")
-    seq_wide = _pivot(seq, KEYS, {"kind": ["trx", "geo"], "part": list(range(17))},
+    seq_wide = pivot_wide(seq, KEYS, {"kind": ["trx", "geo"], "part": list(range(17))},
                       ["min_value", "max_value", "sum_value", "std_value", "mean_value", "median_value"], "seq_")
     table = keys
     for block in (hist, geo, topics, chunk_wide, traj_wide, seq_wide):

@@ -150,33 +150,8 @@ def monthly_geo_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-PROFILE_STATS = ["cnt", "sum_ids", "mode_cell", "nunique", "cnt_mode", "prc_visit"]
-
-
 def geo_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 58 location features per sampled (client, R), written partitioned by report month.
-
-    Visits are first restricted to the sampled (client, R) pairs (a semi-join
-    on the pre-aggregated counts), then: 18 month and 18 half-year profile
-    columns (six statistics at three levels) and 22 statistics of the
-    client's most visited level-4 cell of the month, over sampled visitors.
-    """
-    sample = build_training_sample(spark, tables_dir).select(
-        "client_id", (month_index(F.col("report_next_end")) - 1).alias("fm")).distinct()
-    windowed = geo.to_windows(geo.monthly_counts(_events(spark, tables_dir)))
-    sampled = geo.per_client_cell(windowed.join(sample, ["client_id", "fm"], "left_semi"))
-    profile = geo.client_geo_profile(sampled)
-    wide_aggs = []
-    for w, prefix in (("month", "geo_"), ("half_year", "ftime_geo_")):
-        for lvl in GEO_LEVELS:
-            for s in PROFILE_STATS:
-                wide_aggs.append(F.max(F.when((F.col("time_window") == w) & (F.col("cell_level") == lvl),
-                                              F.col(s))).alias(f"{prefix}{s}_geohash_{lvl}"))
-    wide = profile.groupBy("client_id", "report_next_end").agg(*wide_aggs)
-    rates = geo.cell_label_rates(sampled, geo.window_label_sums(clean_all_labels(spark, tables_dir)))
-    features = (wide.join(rates, (wide.geo_mode_cell_geohash_4 == rates.geohash_4)
-                          & (wide.report_next_end == rates.report_next_end), "left")
-                .drop(rates.report_next_end).drop("geohash_4"))
-    keyed = sample.select("client_id", report_month(F.col("fm")).alias("report_next_end"))
-    out = keyed.join(features, ["client_id", "report_next_end"], "left")
+    """The 58 location features per sampled (client, R), written partitioned by report month."""
+    sample = build_training_sample(spark, tables_dir)
+    out = geo.geo_feature_block(_events(spark, tables_dir), clean_all_labels(spark, tables_dir), sample)
     return materialise(spark, out, "geo_features", partition_by=["report_next_end"])
