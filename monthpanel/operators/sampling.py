@@ -89,7 +89,7 @@ def stratified_client_split(labels: DataFrame, stratum_label: str = "target_1",
     clients = labels.groupBy("client_id").agg(F.max(F.col(stratum_label)).alias("_stratum"))
     ranked = hash_rank(clients, ["client_id"], seed, by=["_stratum"])
     size = ranked.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_s"))
-    n_hold = F.ceil(F.col("_s") * F.lit(holdout_share))
+    n_hold = F.ceil(F.col("_s") * F.lit(holdout_share).cast("decimal(12,6)"))
     n_val = F.ceil(n_hold / 2)
     split = (ranked.join(F.broadcast(size), "_stratum")
              .select("client_id",

@@ -30,4 +30,4 @@ def materialise(spark: SparkSession, df: DataFrame, job: str,
     so a lost executor never recomputes the upstream plan.
     """
     path = write_parquet(df, fresh_output(spark, job), partition_by=partition_by)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)

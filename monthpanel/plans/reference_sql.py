@@ -25,6 +25,7 @@ def _fragments() -> dict[str, str]:
         "universe": (SQL_DIR / "_universe.sql").read_text().strip(),
         "geo": (SQL_DIR / "_geo.sql").read_text().strip(),
         "vectors": (SQL_DIR / "_vectors.sql").read_text().strip(),
+        "holdouts": (SQL_DIR / "_holdouts.sql").read_text().strip(),
         "prebuy": sep.join(
             [f"coalesce(max(b.{f}), 0)::INTEGER AS prebuy_{f}" for f in flags]
             + [f"coalesce(sum(b.{f}), 0)::BIGINT AS cnt_prebuy_{f}" for f in flags]),
