@@ -22,13 +22,15 @@ def stack_labels(train: DataFrame, test: DataFrame) -> DataFrame:
 def clean_labels(*frames: DataFrame, targets: list[str] = TARGET_COLS) -> DataFrame:
     """One row per (client_id, mon); each target takes its largest value over copies.
 
-    Adds ``is_target``, the largest of the targets.  A single aggregation, so
-    Spark combines map-side before the shuffle on the key.
+    Adds ``is_target``, the largest of the targets.  Rows are hash-partitioned
+    by client once; the key aggregation and every per-client window
+    downstream (history, prior purchases) reuse that partitioning instead of
+    shuffling the panel again.
     """
     df = frames[0]
     for other in frames[1:]:
         df = df.unionByName(other)
-    return (df.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in targets])
+    return (df.repartition("client_id").groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in targets])
             .withColumn("is_target", F.greatest(*[F.col(c) for c in targets])))
 
 
