@@ -58,19 +58,22 @@ def to_windows(counts: DataFrame, windows: tuple[str, ...] = WINDOWS,
                first_month: str = FIRST_FEATURE_MONTH, last_month: str = LAST_FEATURE_MONTH) -> DataFrame:
     """Each monthly count row once per window it falls in, keyed by feature month ``fm``.
 
-    month: fm = em.  half_year: fm in em..em+5.  Only fm inside the calendar is kept.
+    month: fm = em.  half_year: fm in em..em+5.  One explode of (window, fm)
+    pairs, so the counts feeding both windows are computed once.  Only fm
+    inside the calendar is kept.
     """
     lo, hi = month_index_of(first_month), month_index_of(last_month)
-    parts = []
+    pairs = []
     if "month" in windows:
-        parts.append(counts.withColumn("time_window", F.lit("month")).withColumn("fm", F.col("em")))
+        pairs.append(F.array(F.struct(F.lit("month").alias("time_window"), F.col("em").alias("fm"))))
     if "half_year" in windows:
-        parts.append(counts.withColumn("time_window", F.lit("half_year"))
-                     .withColumn("fm", F.explode(F.sequence(F.col("em"), F.col("em") + (HALF_YEAR - 1)))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("fm").between(lo, hi)).drop("em")
+        pairs.append(F.transform(F.sequence(F.lit(0), F.lit(HALF_YEAR - 1)),
+                                 lambda k: F.struct(F.lit("half_year").alias("time_window"),
+                                                    (F.col("em") + k).alias("fm"))))
+    keep = [c for c in counts.columns if c != "em"]
+    return (counts.select(*keep, F.explode(F.concat(*pairs) if len(pairs) > 1 else pairs[0]).alias("_w"))
+            .select(*keep, "_w.time_window", "_w.fm")
+            .where(F.col("fm").between(lo, hi)))
 
 
 def per_client_cell(windowed: DataFrame) -> DataFrame:

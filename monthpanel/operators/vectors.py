@@ -183,21 +183,28 @@ def scoped_vectors(dialogs: DataFrame, vec_col: str = "embedding", first_month:
     return out.dropDuplicates(["client_id", "event_time", "vec"]) if distinct else out
 
 
+def _tag_month(name: str):
+    """Lambda for ``transform``: a month index -> struct(time_window, fm)."""
+    return lambda m: F.struct(F.lit(name).alias("time_window"), m.alias("fm"))
+
+
 def explode_windows(df: DataFrame, windows: dict[str, int | None], last_month: str = LAST_FEATURE_MONTH,
                     first_month: str = FIRST_FEATURE_MONTH, month_col: str = "em") -> DataFrame:
-    """Rows once per window containing their month: ``{"name": span}``; span None = expanding."""
+    """Rows once per window containing their month: ``{"name": span}``; span None = expanding.
+
+    One explode of (window, feature month) pairs per row, so the input is
+    computed once for all windows.
+    """
     lo, hi = month_index_of(first_month), month_index_of(last_month)
-    out = None
+    pairs = []
     for name, span in windows.items():
-        if span == 1:
-            fm = F.col(month_col)
-            part = df.withColumn("fm", fm)
-        else:
-            top = F.lit(hi) if span is None else F.least(F.col(month_col) + (span - 1), F.lit(hi))
-            part = df.withColumn("fm", F.explode(F.sequence(F.col(month_col), top)))
-        part = part.withColumn("time_window", F.lit(name))
-        out = part if out is None else out.unionByName(part)
-    return out.where(F.col("fm").between(lo, hi))
+        top = F.lit(hi) if span is None else F.least(F.col(month_col) + (span - 1), F.lit(hi))
+        pairs.append(F.transform(F.sequence(F.col(month_col), F.greatest(top, F.col(month_col))),
+                                 _tag_month(name)))
+    arr = F.concat(*pairs) if len(pairs) > 1 else pairs[0]
+    return (df.select("*", F.explode(arr).alias("_w"))
+            .select(*df.columns, "_w.time_window", "_w.fm")
+            .where(F.col("fm").between(lo, hi)))
 
 
 CHUNK_STATS = ["min", "max", "sum", "std", "mean"]

@@ -98,7 +98,9 @@ def approx_cell_uniq_clients(spark: SparkSession, tables_dir: str, rsd: float =
     pairs are shuffled.  Above that size the sketch's error (about 0.8%) is
     far inside 5%.  Both steps are independent of row order and partitioning.
     """
-    visits = geo.cell_visits(_events(spark, tables_dir).where(F.year("event_time") == 2022)) \
+    year = (F.col("event_time") >= F.lit("2022-01-01 00:00:00").cast("timestamp_ntz")) \
+        & (F.col("event_time") < F.lit("2023-01-01 00:00:00").cast("timestamp_ntz"))
+    visits = geo.cell_visits(_events(spark, tables_dir).where(year)) \
         .select("cell_level", "cell_id", month_index(F.col("event_time")).alias("fm"), "client_id")
     keys = ["cell_level", "cell_id", "fm"]
     sketch = visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("count_trx"),
