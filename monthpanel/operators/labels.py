@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthpanel.functions.calendar import month_end, month_index
@@ -34,6 +34,16 @@ def clean_labels(*frames: DataFrame, targets: list[str] = TARGET_COLS) -> DataFr
             .withColumn("is_target", F.greatest(*[F.col(c) for c in targets])))
 
 
+def dedupe_keys(df: DataFrame, keys: list[str], order_by: list) -> DataFrame:
+    """Keep the first row per key under an explicit ordering (with a unique tie-breaker).
+
+    File order is not an ordering in Spark, so callers name the columns that
+    decide which copy is first.
+    """
+    rank = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.withColumn("_first", F.row_number().over(rank)).where(F.col("_first") == 1).drop("_first")
+
+
 def clean_label_panel(train: DataFrame, test: DataFrame) -> DataFrame:
     """Merged panel of both files with the file(s) each key came from."""
     stacked = stack_labels(train, test)

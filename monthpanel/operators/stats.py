@@ -51,3 +51,17 @@ def exact_median(df: DataFrame, value: str, by: list[str], out: str = "median",
     return picked.groupBy(*keys).agg(F.avg(F.when((F.col("_r") == k1), F.col("_v"))).alias("_a"),
                     F.avg(F.when((F.col("_r") == k2), F.col("_v"))).alias("_b")) \
         .select(*by, ((F.col("_a") + F.col("_b")) / 2).alias(out))
+
+
+def impute_median(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
+    """Fill nulls (and NaN) of each column with its exact median, overall or per ``by`` group."""
+    by = by or []
+    out = df if by else df.withColumn("_all", F.lit(0))
+    keys = by or ["_all"]
+    for c in columns:
+        med = exact_median(out, c, by, out=f"_median_{c}")
+        med = med if by else med.withColumn("_all", F.lit(0))
+        missing = F.col(c).isNull() | F.isnan(F.col(c))
+        out = out.join(med, keys, "left") \
+            .withColumn(c, F.when(missing, F.col(f"_median_{c}")).otherwise(F.col(c))).drop(f"_median_{c}")
+    return out.select(*df.columns)
