@@ -38,20 +38,25 @@ def cell_visits(events: DataFrame, levels: tuple[int, ...] = GEO_LEVELS) -> Data
 
 def monthly_counts(events: DataFrame, levels: tuple[int, ...] = GEO_LEVELS,
                    first_month: str = FIRST_FEATURE_MONTH, last_month: str = LAST_FEATURE_MONTH,
-                   lookback: int = HALF_YEAR) -> DataFrame:
+                   lookback: int = HALF_YEAR, cluster_by_client: bool = False) -> DataFrame:
     """Visits per (client, level, cell, event month index ``em``) for months that feed the calendar.
 
     The calendar's overall bounds become a literal filter on the scan, so
-    Parquet row groups outside the covered months are skipped.
+    Parquet row groups outside the covered months are skipped.  The counts
+    (already combined map-side, so a busy client is one row per cell and
+    month) can then be hashed by (client, level) with ``cluster_by_client``:
+    the window explode and every later per-client aggregation or window runs
+    inside those partitions, without moving the exploded rows again.
     """
     lo, hi = month_index_of(first_month) - (lookback - 1), month_index_of(last_month)
     start = F.make_date(F.lit(lo // 12), F.lit(lo % 12 + 1), F.lit(1))
     stop = F.make_date(F.lit((hi + 1) // 12), F.lit((hi + 1) % 12 + 1), F.lit(1))
     scoped = events.where((F.col("event_time") >= start.cast("timestamp_ntz"))
                           & (F.col("event_time") < stop.cast("timestamp_ntz")))
-    return (cell_visits(scoped, levels)
-            .groupBy("client_id", "cell_level", "cell_id", month_index(F.col("event_time")).alias("em"))
-            .agg(F.count(F.lit(1)).alias("visits")))
+    counts = (cell_visits(scoped, levels)
+              .groupBy("client_id", "cell_level", "cell_id", month_index(F.col("event_time")).alias("em"))
+              .agg(F.count(F.lit(1)).alias("visits")))
+    return counts.repartition("client_id", "cell_level") if cluster_by_client else counts
 
 
 def to_windows(counts: DataFrame, windows: tuple[str, ...] = WINDOWS,
@@ -268,7 +273,7 @@ def geo_feature_block(events: DataFrame, labels: DataFrame, sample: DataFrame) -
     client's most visited level-4 cell of the month, over sampled visitors.
     """
     keys = sample.select("client_id", (month_index(F.col("report_next_end")) - 1).alias("fm")).distinct()
-    windowed = to_windows(monthly_counts(events))
+    windowed = to_windows(monthly_counts(events, cluster_by_client=True))
     sampled = per_client_cell(windowed.join(keys, ["client_id", "fm"], "left_semi"))
     profile = client_geo_profile(sampled)
     wide_aggs = []

@@ -21,7 +21,8 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.per_client_cell(geo.to_windows(geo.monthly_counts(_events(spark, tables_dir))))
+    counts = geo.monthly_counts(_events(spark, tables_dir), cluster_by_client=True)
+    return geo.per_client_cell(geo.to_windows(counts))
 
 
 def _month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
