@@ -70,7 +70,7 @@ def labelled_keys(vectors: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def label_rows(vectors: DataFrame, labels: DataFrame, vec_col: str) -> DataFrame:
-    """Vectors joined to the label of their report month (inner); vectors kept as ML vectors."""
+    """Vectors joined to the label of their report month (inner join); unlabelled vectors drop out."""
     lab = labels.select("client_id", F.col("mon").alias("report_next_end"), *CENTROID_LABELS)
     return vectors.where(F.col(vec_col).isNotNull()).join(lab, ["client_id", "report_next_end"])
 
