@@ -411,13 +411,59 @@ def _earliest(times: np.ndarray, x: np.ndarray) -> tuple:
     return (t0, tuple(x[best].tolist())), x[best]
 
 
-def _pca_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Grouped PCA over the batches of one group; rows are kept only while n <= d.
+class _Moments:
+    """Rows of a group, kept raw while there are at most d of them, else as (n, sum, X'X)."""
+
+    def __init__(self):
+        self.rows: list[np.ndarray] = []
+        self.n, self.total, self.xtx = 0, None, None
+        self.first_key, self.first = None, None
+
+    def offer_first(self, key: tuple, vec: np.ndarray) -> None:
+        if self.first_key is None or key < self.first_key:
+            self.first_key, self.first = key, vec
+
+    def _to_moments(self) -> None:
+        if self.xtx is None:
+            m = np.concatenate(self.rows) if self.rows else None
+            d = m.shape[1] if m is not None else 0
+            self.total = m.sum(axis=0) if m is not None else np.zeros(d)
+            self.xtx = m.T @ m if m is not None else np.zeros((d, d))
+            self.rows = []
+
+    def add_rows(self, x: np.ndarray) -> None:
+        self.n += len(x)
+        if self.xtx is None:
+            self.rows.append(x)
+            if self.n > x.shape[1]:
+                self._to_moments()
+        else:
+            self.total += x.sum(axis=0)
+            self.xtx += x.T @ x
 
-    Beyond d rows the group switches to streamed sums (n, sum, X'X), so memory
-    stays at d x d however many rows the group has.
-    """
-    key, buf, n, total, xtx, first_key, first = None, [], 0, None, None, None, None
+    def add_moments(self, n: int, total: np.ndarray, xtx: np.ndarray) -> None:
+        if self.xtx is None:
+            if self.rows:
+                self._to_moments()
+            else:
+                self.total, self.xtx = np.zeros_like(total), np.zeros_like(xtx)
+        self.n += n
+        self.total += total
+        self.xtx += xtx
+
+    def scores(self) -> np.ndarray:
+        if self.xtx is None:
+            return pca_scores(np.concatenate(self.rows), self.first)
+        return _pca_from_moments(self.n, self.total, self.xtx, self.first)
+
+
+PCA_PARTIAL = ("client_id string, fm int, n long, first_time timestamp_ntz, first_vec array<double>, "
+               "rows array<array<double>>, total array<double>, xtx array<double>")
+
+
+def _pca_partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One salt of one group: its rows (at most d of them) or its moments, and its first row."""
+    acc, key = _Moments(), None
     for batch in batches:
         if batch.empty:
             continue
@@ -425,27 +471,53 @@ def _pca_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             key = (batch["client_id"].iloc[0], int(batch["fm"].iloc[0]))
         x = np.stack(batch["vec"].to_numpy()).astype(np.float64)
         k, cand = _earliest(batch["event_time"].to_numpy(), x)
-        if first_key is None or k < first_key:
-            first_key, first = k, cand
-        n += len(x)
-        if xtx is None:
-            buf.append(x)
-            if n > x.shape[1]:
-                m = np.concatenate(buf)
-                total, xtx, buf = m.sum(axis=0), m.T @ m, []
-        else:
-            total += x.sum(axis=0)
-            xtx += x.T @ x
+        acc.offer_first(k, cand)
+        acc.add_rows(x)
+    if key is None:
+        return
+    raw = acc.xtx is None
+    yield pd.DataFrame({
+        "client_id": [key[0]], "fm": [key[1]], "n": [acc.n], "first_time": [acc.first_key[0]],
+        "first_vec": [acc.first.tolist()],
+        "rows": [np.concatenate(acc.rows).tolist() if raw else None],
+        "total": [None if raw else acc.total.tolist()],
+        "xtx": [None if raw else acc.xtx.ravel().tolist()]})
+
+
+def _pca_merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All salts of one group: rows and moments merged, then the scores of the first row."""
+    acc, key = _Moments(), None
+    for batch in batches:
+        for r in batch.itertuples(index=False):
+            if key is None:
+                key = (r.client_id, int(r.fm))
+            first = np.asarray(r.first_vec, dtype=np.float64)
+            acc.offer_first((r.first_time, tuple(first.tolist())), first)
+            if r.xtx is None:
+                acc.add_rows(np.stack(r.rows).astype(np.float64))
+            else:
+                total = np.asarray(r.total, dtype=np.float64)
+                acc.add_moments(int(r.n), total, np.asarray(r.xtx, dtype=np.float64).reshape(len(total), -1))
     if key is None:
         return
-    scores = pca_scores(np.concatenate(buf), first) if xtx is None else _pca_from_moments(n, total, xtx, first)
-    yield pd.DataFrame({"client_id": [key[0]], "fm": [key[1]], "n_vectors": [n], "scores": [scores.tolist()]})
+    yield pd.DataFrame({"client_id": [key[0]], "fm": [key[1]], "n_vectors": [acc.n],
+                        "scores": [acc.scores().tolist()]})
+
 
+def group_pca(dialogs: DataFrame, vec_col: str = "embedding", salts: int = 16) -> DataFrame:
+    """Per client and report month: the first dialog's scores on the month's principal axes.
 
-def group_pca(dialogs: DataFrame, vec_col: str = "embedding") -> DataFrame:
-    """Per client and report month: the first dialog's scores on the month's principal axes."""
-    vecs = scoped_vectors(dialogs, vec_col, distinct=True).select("client_id", F.col("em").alias("fm"),
-                                                                 "event_time", "vec")
-    out = vecs.groupBy("client_id", "fm").applyInPandas(
-        _pca_group, "client_id string, fm int, n_vectors long, scores array<double>")
+    Two grouped passes.  Each group's rows are spread over ``salts`` tasks by a
+    hash of the row; a task keeps its rows while it has at most d of them and
+    otherwise streams them into (n, sum, X'X).  A second pass merges a group's
+    salts and solves the PCA.  No task holds more than d rows or a d x d
+    matrix, and a group with a large share of all rows is worked on by up to
+    ``salts`` tasks at once.
+    """
+    vecs = scoped_vectors(dialogs, vec_col, distinct=True) \
+        .select("client_id", F.col("em").alias("fm"), "event_time", F.col("vec").cast("array<double>").alias("vec"))
+    salted = vecs.withColumn("_salt", F.pmod(F.xxhash64("event_time", "vec"), F.lit(salts)))
+    partials = salted.groupBy("client_id", "fm", "_salt").applyInPandas(_pca_partial, PCA_PARTIAL)
+    out = partials.groupBy("client_id", "fm").applyInPandas(
+        _pca_merge, "client_id string, fm int, n_vectors long, scores array<double>")
     return out.select("client_id", report_month(F.col("fm")).alias("report_next_end"), "n_vectors", "scores")

@@ -126,3 +126,17 @@ def test_point_in_time_uses_only_earlier_months(spark, data_root):
         c = np.mean(prev, axis=0)
         cands = [float(v @ c / (np.linalg.norm(v) * np.linalg.norm(c))) for v in me]
         assert min(abs(r["cos_sim_target_1_bad"] - x) for x in cands) < 1e-9
+
+
+def test_salted_pca_matches_numpy_on_a_large_group(spark):
+    rng = np.random.default_rng(7)
+    t = dt.datetime(2022, 3, 1)
+    big = rng.normal(size=(60, 3)) * [3.0, 1.0, 0.2]
+    rows = [("big", t + dt.timedelta(minutes=i), [float(v) for v in x]) for i, x in enumerate(big)]
+    rows += [("small", t, [1.0, 2.0, 3.0]), ("small", t + dt.timedelta(hours=1), [2.0, 2.0, 5.0])]
+    got = {r["client_id"]: r for r in vec.group_pca(_dialogs(spark, rows), salts=4).collect()}
+    assert got["big"]["n_vectors"] == 60
+    want = vec.pca_scores(big, big[0])
+    assert got["big"]["scores"] == pytest.approx(list(want), abs=1e-8)
+    small = np.array([[1.0, 2.0, 3.0], [2.0, 2.0, 5.0]])
+    assert got["small"]["scores"] == pytest.approx(list(vec.pca_scores(small, small[0])), abs=1e-9)
