@@ -273,21 +273,23 @@ def _moment_features(m: DataFrame) -> DataFrame:
 def _steps(vecs: DataFrame) -> DataFrame:
     """Distances between consecutive vectors, per client and window.
 
-    Order is event time, then the vector element by element.  Steps inside a
-    month come from a window over (client, month); steps across months join
-    a month's first vector to the previous month's last one, so no window
-    ever spans a whole client history.
+    Order is event time, then the vector element by element.  Steps inside an
+    hour come from a window over (client, hour); steps between hours join an
+    hour's first vector to the previous non-empty hour's last one, through a
+    window over one summary row per client-hour.  No window partition ever
+    holds more than one client-hour of vectors.
     """
-    order = Window.partitionBy("client_id", "em").orderBy("event_time", "vec")
-    within = vecs.withColumn("_prev", F.lag("vec").over(order)).where(F.col("_prev").isNotNull()) \
+    bucketed = vecs.withColumn("_hour", F.date_trunc("hour", F.col("event_time")))
+    order = Window.partitionBy("client_id", "_hour").orderBy("event_time", "vec")
+    within = bucketed.withColumn("_prev", F.lag("vec").over(order)).where(F.col("_prev").isNotNull()) \
         .select("client_id", F.col("em").alias("em_from"), F.col("em").alias("em_to"),
                 euclidean(F.col("vec").cast("array<double>"), F.col("_prev").cast("array<double>")).alias("d"))
-    ends = vecs.groupBy("client_id", "em").agg(F.min(F.struct("event_time", "vec")).alias("_first"),
-                                                F.max(F.struct("event_time", "vec")).alias("_last"))
-    months = Window.partitionBy("client_id").orderBy("em")
+    ends = bucketed.groupBy("client_id", "_hour", "em").agg(F.min(F.struct("event_time", "vec")).alias("_first"),
+                                                            F.max(F.struct("event_time", "vec")).alias("_last"))
+    hours = Window.partitionBy("client_id").orderBy("_hour")
     across = (ends.select("client_id", "em", F.col("_first.vec").alias("_f"),
-                          F.lag(F.col("_last.vec")).over(months).alias("_pl"),
-                          F.lag("em").over(months).alias("_pm"))
+                          F.lag(F.col("_last.vec")).over(hours).alias("_pl"),
+                          F.lag("em").over(hours).alias("_pm"))
               .where(F.col("_pl").isNotNull())
               .select("client_id", F.col("_pm").alias("em_from"), F.col("em").alias("em_to"),
                       euclidean(F.col("_f").cast("array<double>"), F.col("_pl").cast("array<double>")).alias("d")))
