@@ -216,20 +216,22 @@ def population_lags(spark: SparkSession, totals: DataFrame, lags: dict[str, int]
     lags = lags or {"agg_premon_": 1, "agg_prepremon_": 2}
     if not allow_future and min(lags.values()) < 1:
         raise ValueError("lags below 1 use labels of the report month or later")
-    cal = report_calendar(spark, first_month, last_month).select("m", "report_next_end")
     value_cols = [c for c in totals.columns if c != "mon"]
     lo, hi = month_index_of(first_month), month_index_of(last_month)
-    out = cal
-    for prefix, lag in lags.items():
-        # At most one row per calendar month: a proven bound for the broadcast.
-        side = (totals.where((F.col("mon") == F.last_day("mon"))
-                             & month_index(F.col("mon")).between(lo + 1 - lag, hi + 1 - lag))
-                .select(F.col("mon").alias(f"_mon_{lag}"),
-                        *[F.col(c).alias(f"{prefix}{c}") for c in value_cols]))
-        out = out.join(F.broadcast(side), F.col(f"_mon_{lag}") == month_end(F.col("m") + 1 - lag), "left") \
-            .drop(f"_mon_{lag}")
+    # Each month's totals are computed once and sent to every report month that
+    # reads them: R = month + lag (as month indices of R's feature month + 1).
+    fan = F.array(*[F.struct(F.lit(prefix).alias("prefix"), F.lit(lag).alias("lag")) for prefix, lag in lags.items()])
+    fanned = (totals.where(F.col("mon") == F.last_day("mon"))
+              .select(month_index(F.col("mon")).alias("_mi"), *value_cols, F.explode(fan).alias("_f"))
+              .withColumn("m", F.col("_mi") + F.col("_f.lag") - 1)
+              .where(F.col("m").between(lo, hi)))
+    wide = fanned.groupBy("m").agg(*[F.max(F.when(F.col("_f.prefix") == prefix, F.col(c))).alias(f"{prefix}{c}")
+                                     for prefix in lags for c in value_cols])
+    cal = report_calendar(spark, first_month, last_month).select("m", "report_next_end")
     filled = [f"{p}{c}" for p in lags for c in value_cols]
-    return out.fillna(0, subset=filled).select("report_next_end", *filled)
+    # At most one row per calendar month on each side: a bounded broadcast.
+    return cal.join(F.broadcast(wide), "m", "left").fillna(0, subset=filled) \
+        .select("report_next_end", *[F.col(c).cast("bigint").alias(c) for c in filled])
 
 
 def label_history_features(spark: SparkSession, labels: DataFrame,

@@ -33,11 +33,13 @@ def hash_order(seed: int, keys: list[str]) -> Column:
 
 
 def hash_rank(df: DataFrame, keys: list[str], seed: int, by: list[str] | None = None,
-              digits: int = 4) -> DataFrame:
+              digits: int = 4, limit: int | None = None) -> DataFrame:
     """Add ``_rank``, the 0-based place of each row in seeded hash order within ``by``.
 
     Keys are expected to be distinct within ``by``; ties (equal hashes) are
-    broken by the key columns, so ranks are always a permutation.
+    broken by the key columns, so ranks are always a permutation.  With
+    ``limit``, only rows that can rank below it are returned: whole buckets
+    starting at or after ``limit`` are dropped before anything is sorted.
     """
     by = by or []
     h = df.withColumn("_h", hash_order(seed, keys)).withColumn("_bucket", F.substring("_h", 1, digits))
@@ -45,15 +47,18 @@ def hash_rank(df: DataFrame, keys: list[str], seed: int, by: list[str] | None =
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) \
         if by else Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    if limit is not None:
+        offsets = offsets.where(F.col("_offset") < limit)
     within = Window.partitionBy(*by, "_bucket").orderBy("_h", *keys)
-    return (h.join(F.broadcast(offsets), [*by, "_bucket"])
-            .withColumn("_rank", F.col("_offset") + F.row_number().over(within) - 1)
-            .drop("_h", "_bucket", "_offset"))
+    ranked = (h.join(F.broadcast(offsets), [*by, "_bucket"])
+              .withColumn("_rank", F.col("_offset") + F.row_number().over(within) - 1)
+              .drop("_h", "_bucket", "_offset"))
+    return ranked.where(F.col("_rank") < limit) if limit is not None else ranked
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, keys: list[str]) -> DataFrame:
     """Exactly ``min(n, rows)`` rows of ``df`` without repeats, uniformly, by seed."""
-    return hash_rank(df, keys, seed).where(F.col("_rank") < n).drop("_rank")
+    return hash_rank(df, keys, seed, limit=n).drop("_rank")
 
 
 def balanced_sample(keys: DataFrame, label: str, ratio: int = 2, seed: int = 53,
