@@ -43,12 +43,17 @@ def report_month_counts(dialogs: DataFrame, vec_col: str = "embedding") -> DataF
 
 
 def mean_event_gap(events: DataFrame, time_col: str = "event_time") -> DataFrame:
-    """Mean seconds between consecutive events = (latest - earliest) / (n - 1); null for one."""
-    secs = F.unix_micros(F.col(time_col).cast("timestamp")) / 1e6
-    return events.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_dialogs"),
-                                           (F.max(secs) - F.min(secs)).alias("_span")) \
-        .select("client_id", "n_dialogs",
-                F.when(F.col("n_dialogs") > 1, F.col("_span") / (F.col("n_dialogs") - 1)).alias("mean_gap_seconds"))
+    """Mean seconds between consecutive events = (latest - earliest) / (n - 1); null for one.
+
+    The span is taken on the naive timestamps themselves, so the session time
+    zone (and its daylight-saving shifts) never enters.
+    """
+    spans = events.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_dialogs"),
+                                            F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi"))
+    return spans.select("client_id", "n_dialogs",
+                        F.when(F.col("n_dialogs") > 1, micros / 1e6 / (F.col("n_dialogs") - 1))
+                        .alias("mean_gap_seconds"))
 
 
 def part_stats(vectors: DataFrame, vec_col: str, size: int, keys: list[str]) -> DataFrame:
