@@ -55,6 +55,9 @@ def refresh_report_month(spark: SparkSession, tables_dir: str, report_month: str
 def feature_table_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One model-ready row per sampled (client, R): history, location, dialog and sequence blocks.
 
+    Dialog blocks: topic similarities, chunk statistics, trajectory and
+    point-in-time centroid cosines.
+
     Blocks are built long and pivoted once with known values, then left-joined
     to the sample keys; the table is written partitioned by report month.
     """
@@ -79,7 +82,9 @@ def feature_table_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(keys.select(*KEYS), KEYS, "left_semi")
     seq_wide = pivot_wide(seq, KEYS, {"kind": ["trx", "geo"], "part": list(range(17))},
                       ["min_value", "max_value", "sum_value", "std_value", "mean_value", "median_value"], "seq_")
+    centroid = vec.dialog_centroid_block(dialogs, clean_all_labels(spark, tables_dir)) \
+        .join(keys.select(*KEYS), KEYS, "left_semi")
     table = keys
-    for block in (hist, geo, topics, chunk_wide, traj_wide, seq_wide):
+    for block in (hist, geo, topics, chunk_wide, traj_wide, seq_wide, centroid):
         table = table.join(block, KEYS, "left")
     return materialise(spark, table, "feature_table", partition_by=["report_next_end"])

@@ -55,6 +55,13 @@ def test_type_profile_examples(spark):
     assert empty["narrow_type"] == "byte" and empty["null_count"] == 1
 
 
+def test_compact_treats_nan_as_null(spark):
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "a double")
+    out = trx.compact(df)
+    assert dict(out.dtypes) == {"a": "tinyint"}
+    assert sorted(r["a"] for r in out.collect()) == [0, 0, 1]
+
+
 def test_compact_keeps_large_whole_values_exact(spark):
     df = spark.createDataFrame([(16777217.0, 1.5, 3), (None, 2.5, 100)], "a double, b double, c long")
     out = trx.compact(df)

@@ -140,3 +140,26 @@ def test_salted_pca_matches_numpy_on_a_large_group(spark):
     assert got["big"]["scores"] == pytest.approx(list(want), abs=1e-8)
     small = np.array([[1.0, 2.0, 3.0], [2.0, 2.0, 5.0]])
     assert got["small"]["scores"] == pytest.approx(list(vec.pca_scores(small, small[0])), abs=1e-9)
+
+
+def test_dialog_centroid_block_scores_unlabelled_months_without_look_ahead(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    dialogs = vector_jobs._dialogs(spark, tables)
+    from monthpanel.plans.common import clean_all_labels
+    block = vec.dialog_centroid_block(dialogs, clean_all_labels(spark, tables)).collect()
+    labelled = vector_jobs._dialog_label_rows(spark, tables).select("report_next_end", "embedding", "is_target").collect()
+    all_d = vec.with_report_month(dialogs).where("embedding is not null") \
+        .select("client_id", "report_next_end", "embedding").collect()
+    n_keys = len({(r["client_id"], r["report_next_end"]) for r in all_d})
+    assert len(block) == n_keys
+    for r in block[:20]:
+        prev = [np.array(x["embedding"], dtype=np.float64) for x in labelled
+                if x["report_next_end"] < r["report_next_end"] and x["is_target"] == 0]
+        mine = [np.array(x["embedding"], dtype=np.float64) for x in all_d
+                if x["client_id"] == r["client_id"] and x["report_next_end"] == r["report_next_end"]]
+        if not prev:
+            assert r["dlg_centroid_cos_sim_is_target_bad"] is None
+            continue
+        c = np.mean(prev, axis=0)
+        want = np.mean([v @ c / (np.linalg.norm(v) * np.linalg.norm(c)) for v in mine])
+        assert r["dlg_centroid_cos_sim_is_target_bad"] == pytest.approx(want, abs=1e-9)
