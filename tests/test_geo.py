@@ -89,3 +89,20 @@ def test_geo_features_shape(spark, sf0001):
 def test_monthly_geo_tables_writes_nine(spark, sf0001):
     out = geo_jobs.monthly_geo_tables(spark, sf0001).collect()
     assert len(out) == 9 and all(r["rows"] > 0 for r in out)
+
+
+def test_approx_source_sizes_within_five_percent(spark, data_root):
+    from monthpanel.plans import audit_jobs
+    tables = os.path.join(data_root, "odd")
+    got = {r["source"]: r["approx_clients"] for r in audit_jobs.approx_source_sizes(spark, tables).collect()}
+    con = duck(tables)
+    exact = {
+        "label": "select count(distinct client_id) from (select client_id from train_targets union all select client_id from test_targets)",
+        "trx": "select count(distinct client_id) from bank_trx",
+        "geo": "select count(distinct client_id) from geo_events",
+        "dialog": "select count(distinct client_id) from dialogs",
+        "scoring": "select count(distinct client_id) from test_targets",
+    }
+    for source, sql in exact.items():
+        want = con.sql(sql).fetchall()[0][0]
+        assert abs(got[source] - want) <= 0.05 * want
