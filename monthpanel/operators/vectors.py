@@ -528,20 +528,47 @@ def _pca_merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "scores": [acc.scores().tolist()]})
 
 
-def group_pca(dialogs: DataFrame, vec_col: str = "embedding", salts: int = 16) -> DataFrame:
+def _pca_whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A whole group in one task: rows (or moments beyond d rows) and the first row's scores."""
+    acc, key = _Moments(), None
+    for batch in batches:
+        if batch.empty:
+            continue
+        if key is None:
+            key = (batch["client_id"].iloc[0], int(batch["fm"].iloc[0]))
+        x = np.stack(batch["vec"].to_numpy()).astype(np.float64)
+        k, cand = _earliest(batch["event_time"].to_numpy(), x)
+        acc.offer_first(k, cand)
+        acc.add_rows(x)
+    if key is None:
+        return
+    yield pd.DataFrame({"client_id": [key[0]], "fm": [key[1]], "n_vectors": [acc.n],
+                        "scores": [acc.scores().tolist()]})
+
+
+PCA_OUT = "client_id string, fm int, n_vectors long, scores array<double>"
+
+
+def group_pca(dialogs: DataFrame, vec_col: str = "embedding", salts: int = 16,
+              hot_rows: int = 4096) -> DataFrame:
     """Per client and report month: the first dialog's scores on the month's principal axes.
 
-    Two grouped passes.  Each group's rows are spread over ``salts`` tasks by a
-    hash of the row; a task keeps its rows while it has at most d of them and
-    otherwise streams them into (n, sum, X'X).  A second pass merges a group's
-    salts and solves the PCA.  No task holds more than d rows or a d x d
-    matrix, and a group with a large share of all rows is worked on by up to
-    ``salts`` tasks at once.
+    Every task keeps at most d rows or a d x d accumulator.  Groups with more
+    than ``hot_rows`` rows (found by a count; the list of such keys is small
+    and AQE broadcasts it when it is) are spread over ``salts`` tasks by a
+    row hash: each salt keeps its rows or streams them into (n, sum, X'X),
+    and a second pass merges a group's salts and solves the PCA.  All other
+    groups are solved in one grouped pass.
     """
+    keys = ["client_id", "fm"]
     vecs = scoped_vectors(dialogs, vec_col, distinct=True) \
         .select("client_id", F.col("em").alias("fm"), "event_time", F.col("vec").cast("array<double>").alias("vec"))
-    salted = vecs.withColumn("_salt", F.pmod(F.xxhash64("event_time", "vec"), F.lit(salts)))
-    partials = salted.groupBy("client_id", "fm", "_salt").applyInPandas(_pca_partial, PCA_PARTIAL)
-    out = partials.groupBy("client_id", "fm").applyInPandas(
-        _pca_merge, "client_id string, fm int, n_vectors long, scores array<double>")
-    return out.select("client_id", report_month(F.col("fm")).alias("report_next_end"), "n_vectors", "scores")
+    hot = vecs.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
+    cold = vecs.join(hot, keys, "left_anti").groupBy(*keys).applyInPandas(_pca_whole, PCA_OUT)
+    salted = (vecs.join(hot, keys, "left_semi")
+              .withColumn("_salt", F.pmod(F.xxhash64("event_time", "vec"), F.lit(salts)))
+              .repartition(*keys, "_salt"))
+    partials = salted.groupBy(*keys, "_salt").applyInPandas(_pca_partial, PCA_PARTIAL)
+    merged = partials.groupBy(*keys).applyInPandas(_pca_merge, PCA_OUT)
+    return cold.unionByName(merged) \
+        .select("client_id", report_month(F.col("fm")).alias("report_next_end"), "n_vectors", "scores")

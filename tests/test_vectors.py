@@ -134,7 +134,7 @@ def test_salted_pca_matches_numpy_on_a_large_group(spark):
     big = rng.normal(size=(60, 3)) * [3.0, 1.0, 0.2]
     rows = [("big", t + dt.timedelta(minutes=i), [float(v) for v in x]) for i, x in enumerate(big)]
     rows += [("small", t, [1.0, 2.0, 3.0]), ("small", t + dt.timedelta(hours=1), [2.0, 2.0, 5.0])]
-    got = {r["client_id"]: r for r in vec.group_pca(_dialogs(spark, rows), salts=4).collect()}
+    got = {r["client_id"]: r for r in vec.group_pca(_dialogs(spark, rows), salts=4, hot_rows=10).collect()}
     assert got["big"]["n_vectors"] == 60
     want = vec.pca_scores(big, big[0])
     assert got["big"]["scores"] == pytest.approx(list(want), abs=1e-8)
