@@ -40,3 +40,25 @@ def test_topic_features_width(spark, sf0001):
     out = text_jobs.topic_features(spark, sf0001)
     assert len(out.columns) == 2 + 54 * 5 * 2
     assert out.select("client_id", "report_next_end").distinct().count() == out.count()
+
+
+def test_extreme_matches_against_numpy(spark, sf001):
+    out = text_jobs.extreme_matches(spark, sf001).collect()
+    examples = spark.read.parquet(f"{sf001}/topic_examples.parquet").collect()
+    enc = text.HashingEncoder()
+    names = [f"{r['polarity']}_{r['topic']}" for r in examples]
+    probes = enc.encode([r["text"] for r in examples])
+    probes = probes / np.linalg.norm(probes, axis=1, keepdims=True)
+    dialogs = spark.read.parquet(f"{sf001}/dialogs.parquet").where("embedding is not null").collect()
+    assert len(out) == len(dialogs)
+    best_overall = max(r["best_score"] for r in out)
+    by_key = {}
+    for d in dialogs:
+        v = np.array(d["embedding"], dtype=np.float64)
+        s = probes @ (v / np.linalg.norm(v))
+        by_key.setdefault((d["client_id"], d["event_time"]), []).append((s.min(), s.max(), names[int(s.argmin())]))
+    for r in out:
+        cands = by_key[(r["client_id"], r["event_time"])]
+        assert any(abs(r["worst_score"] - lo) < 1e-9 and abs(r["best_score"] - hi) < 1e-9 and r["worst_probe"] == nm
+                   for lo, hi, nm in cands)
+        assert r["is_best_pair"] == (r["best_score"] == best_overall)
