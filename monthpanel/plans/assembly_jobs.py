@@ -15,7 +15,7 @@ from monthpanel.operators.reshape import pivot_wide
 from monthpanel.plans import history_jobs, sampling_jobs
 from monthpanel.plans.common import clean_all_labels, materialise
 from monthpanel.plans.vector_jobs import SEQUENCE_CHUNK, _dialogs, _sequences
-from monthpanel.session import path_is_dir, work_dir
+from monthpanel.session import path_exists, work_dir
 from monthpanel.sources.schemas import TARGET_COLS
 from monthpanel.sources.tables import read_table
 
@@ -38,7 +38,9 @@ def refresh_report_month(spark: SparkSession, tables_dir: str, report_month: str
     """
     path = table or _stable_table(spark, "trailing_purchase_sums", tables_dir)
     labels = clean_all_labels(spark, tables_dir)
-    if not path_is_dir(spark, path):
+    # A table counts as stored only once a write has committed (its _SUCCESS
+    # marker); a first build stopped midway is simply built again.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         full = history.client_history(labels, blocks=("trailing",))
         full.write.mode("overwrite").partitionBy("report_next_end").parquet(path)
     r0 = dt.date.fromisoformat(report_month)
