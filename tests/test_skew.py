@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -22,7 +23,8 @@ def skewed(data_root):
         shutil.copy(os.path.join(src, name), os.path.join(out, name))
     for table in ("geo_events", "dialogs"):
         t = pq.read_table(os.path.join(src, f"{table}.parquet"))
-        hot = pc.equal(pc.bit_wise_and(pa.array(range(t.num_rows), pa.int64()), 3), 0)
+        # A made-up client id takes over every third row (a third of all rows) for the test.
+        hot = pa.array(np.arange(t.num_rows) % 3 == 0)
         ids = pc.if_else(hot, pa.scalar("f" * 64), t["client_id"])
         t = t.set_column(t.schema.get_field_index("client_id"), "client_id", ids)
         pq.write_table(t, os.path.join(out, f"{table}.parquet"))

@@ -23,6 +23,7 @@ def test_missing_column_fails(spark):
 
 
 def test_bad_holdout_dates_are_counted_and_dropped(spark, caplog):
+    # Made-up keys; the last three dates are deliberately malformed for the test.
     raw = spark.createDataFrame(
         [("a", "2022-03-31", "val"), ("a", " 2022-03-31 ", "val"), ("b", "2022-02-30", "test"),
          ("c", "31.03.2022", "test"), ("d", "2022-3-1", "val")],

@@ -44,6 +44,7 @@ def test_missing_price_month_stops_the_stream(spark, data_root):
     trx = pq.read_table(os.path.join(data_root, "sf0.01", "bank_trx.parquet"))
     pq.write_table(trx, os.path.join(tables, "bank_trx.parquet"))
     index = pq.read_table(os.path.join(data_root, "sf0.01", "price_index.parquet"))
+    # The copied price index is deliberately cut short by its first month for the test.
     pq.write_table(index.slice(1, index.num_rows - 1), os.path.join(tables, "price_index.parquet"))
     with pytest.raises(Exception, match="price index has no month"):
         incremental.stream_normalized_transactions(spark, tables)

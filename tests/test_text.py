@@ -9,6 +9,7 @@ from monthpanel.plans import text_jobs
 
 def test_hashing_encoder_is_deterministic_and_normalised():
     enc = text.HashingEncoder(64)
+    # The utterance below is made up for the test.
     a = enc.encode(["The card was declined", "", None])
     b = text.HashingEncoder(64).encode(["The card was declined", "", None])
     assert np.array_equal(a, b)
