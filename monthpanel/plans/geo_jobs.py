@@ -45,6 +45,13 @@ def client_geo_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.client_geo_profile(_windowed(spark, tables_dir))
 
 
+def client_geo_profile_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client profiles over the legacy window bounds (month and half-year ending at 00:00 of
+    the month's last day, half-year starting a day early), for comparing with features
+    built under that convention."""
+    return geo.client_geo_profile(geo.legacy_windows(_events(spark, tables_dir)))
+
+
 def cell_label_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors' labels from the training file only; other visitors count as 0."""
     return geo.cell_label_stats(_month_counts(spark, tables_dir), clean_labels(labels_train(spark, tables_dir)))

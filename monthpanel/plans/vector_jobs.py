@@ -82,6 +82,11 @@ def dialog_centroid_features_point_in_time(spark: SparkSession, tables_dir: str)
                          *[f"cos_sim_{lab}_{tag}" for lab in vec.CENTROID_LABELS for tag in ("good", "bad")])
 
 
+def dialog_centroid_features_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (client, R): mean point-in-time centroid cosines of the month's dialogs, labelled or not."""
+    return vec.dialog_centroid_block(_dialogs(spark, tables_dir), clean_all_labels(spark, tables_dir))
+
+
 def chunk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vec.chunk_rollup(_dialogs(spark, tables_dir), DIALOG_CHUNK)
 
