@@ -106,20 +106,28 @@ def legacy_windows(events: DataFrame, levels: tuple[int, ...] = GEO_LEVELS,
     (client, cell, date, midnight) counts.
     """
     lo, hi = month_index_of(first_month), month_index_of(last_month)
-    per_day = (cell_visits(events, levels)
+    # Visits before M-6 or after the last feature month's end fall in no window.
+    first, stop = lo - (HALF_YEAR + 1), hi + 1
+    scoped = events.where(
+        (F.col("event_time") >= F.make_date(F.lit(first // 12), F.lit(first % 12 + 1), F.lit(1)).cast("timestamp_ntz"))
+        & (F.col("event_time") < F.make_date(F.lit(stop // 12), F.lit(stop % 12 + 1), F.lit(1)).cast("timestamp_ntz")))
+    per_day = (cell_visits(scoped, levels)
                .groupBy("client_id", "cell_level", "cell_id", F.to_date("event_time").alias("d"),
                         (F.col("event_time") == F.to_date("event_time").cast("timestamp_ntz")).alias("midnight"))
                .agg(F.count(F.lit(1)).alias("visits")))
+    em = month_index(F.col("d"))
+    candidates = F.concat(
+        F.array(F.struct(F.lit("month").alias("time_window"), em.alias("fm"))),
+        F.transform(F.sequence(F.lit(0), F.lit(HALF_YEAR)),
+                    lambda k: F.struct(F.lit("half_year").alias("time_window"), (em + k).alias("fm"))))
     e = month_end(F.col("fm"))
     before_end = (F.col("d") < e) | ((F.col("d") == e) & F.col("midnight"))
-    month = per_day.withColumn("fm", month_index(F.col("d"))).where(before_end) \
-        .withColumn("time_window", F.lit("month"))
     half_start = F.date_sub(F.add_months(e, -HALF_YEAR), 1)
-    half = (per_day.withColumn("fm", F.explode(F.sequence(month_index(F.col("d")),
-                                                         month_index(F.col("d")) + HALF_YEAR)))
-            .where(before_end & (F.col("d") >= half_start))
-            .withColumn("time_window", F.lit("half_year")))
-    return (month.unionByName(half).where(F.col("fm").between(lo, hi))
+    inside = before_end & ((F.col("time_window") == "month") | (F.col("d") >= half_start))
+    return (per_day.select("client_id", "cell_level", "cell_id", "d", "midnight", "visits",
+                           F.explode(candidates).alias("_w"))
+            .select("client_id", "cell_level", "cell_id", "d", "midnight", "visits", "_w.time_window", "_w.fm")
+            .where(F.col("fm").between(lo, hi) & inside)
             .groupBy("client_id", "cell_level", "cell_id", "fm", "time_window")
             .agg(F.sum("visits").alias("n")))
 
