@@ -10,10 +10,12 @@ from monthpanel.session import fresh_output
 
 
 def labels_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training label file with its declared schema."""
     return read_table(spark, tables_dir, "train_targets")
 
 
 def labels_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scoring label file with its declared schema."""
     return read_table(spark, tables_dir, "test_targets")
 
 

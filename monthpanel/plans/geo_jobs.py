@@ -30,18 +30,22 @@ def _month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and distinct visitors per cell level, cell, report month and window."""
     return geo.cell_traffic(_windowed(spark, tables_dir))
 
 
 def cell_traffic_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell visits and visitors with the legacy window bounds."""
     return geo.cell_traffic(geo.legacy_windows(_events(spark, tables_dir)))
 
 
 def client_cell_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, report month, level and cell: visits and the cell's share of the client's visits."""
     return geo.client_cell_shares(_month_counts(spark, tables_dir))
 
 
 def client_geo_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, report month, window and level: visits, id sum, modal cell, distinct cells, modal share."""
     return geo.client_geo_profile(_windowed(spark, tables_dir))
 
 
@@ -58,11 +62,13 @@ def cell_label_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level-4 cell traffic and visitors' label sums for the month and half-year windows."""
     sums = geo.window_label_sums(clean_all_labels(spark, tables_dir))
     return geo.cell_label_rates(_windowed(spark, tables_dir), sums)
 
 
 def top_cell_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and uptake of each client's most visited level-4 cell of the month."""
     return geo.top_cell_enrichment(_month_counts(spark, tables_dir), clean_all_labels(spark, tables_dir))
 
 

@@ -43,6 +43,7 @@ def balanced_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undersample_majority(spark: SparkSession, tables_dir: str, ratio: float = 0.5) -> DataFrame:
+    """The whole minority class of is_target plus floor(minority / ratio) majority keys."""
     keys = _train_keys(spark, tables_dir).select("client_id", "mon", "is_target")
     return sampling.undersample(keys, "is_target", ratio=ratio, seed=SEED)
 

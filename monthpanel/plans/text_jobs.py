@@ -26,10 +26,12 @@ def embed_text(spark: SparkSession, tables_dir: str, encoder_factory=None) -> Da
 
 
 def topic_prototypes(spark: SparkSession, tables_dir: str, encoder_factory=None) -> DataFrame:
+    """Positive, negative, joined-text and averaged vectors per topic, plus overall means."""
     return text.topic_prototypes(read_table(spark, tables_dir, "topic_examples"), _factory(encoder_factory))
 
 
 def prototype_similarity(spark: SparkSession, tables_dir: str, encoder_factory=None) -> DataFrame:
+    """Cosine of every dialog embedding to every topic prototype (long form)."""
     protos = topic_prototypes(spark, tables_dir, encoder_factory)
     return text.prototype_similarity(read_table(spark, tables_dir, "dialogs"), protos)
 

@@ -25,16 +25,19 @@ def normalize_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def currency_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per currency code and their share, most frequent first."""
     return trx_ops.currency_counts(_trx(spark, tables_dir))
 
 
 def column_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range, nulls, wholeness and narrowest type of each numeric transaction column."""
     columns = ["amount", "event_type", "event_subtype", "currency", "src_type11", "src_type12",
                "dst_type11", "dst_type12", "src_type21", "src_type22", "src_type31", "src_type32"]
     return trx_ops.column_type_profile(_trx(spark, tables_dir), columns)
 
 
 def amount_median_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing amounts filled with the exact median amount of the same calendar month."""
     return trx_ops.amount_median_fill(_trx(spark, tables_dir))
 
 

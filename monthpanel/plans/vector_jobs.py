@@ -25,10 +25,12 @@ def _sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dialog_report_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dialogs and null embeddings per client and report month."""
     return vec.report_month_counts(_dialogs(spark, tables_dir))
 
 
 def mean_dialog_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean seconds between a client's consecutive dialogs."""
     return vec.mean_event_gap(_dialogs(spark, tables_dir))
 
 
@@ -39,6 +41,7 @@ def sequence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_sequence_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequence-embedding keys with the labels of their report month."""
     seqs = _sequences(spark, tables_dir)
     labels = clean_all_labels(spark, tables_dir)
     parts = [vec.labelled_keys(seqs.where(F.col("kind") == k), labels).withColumn("kind", F.lit(k))
@@ -54,6 +57,7 @@ def _dialog_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dialog embedding of buyers and non-buyers per label."""
     return vec.class_centroids(_dialog_label_rows(spark, tables_dir), "embedding")
 
 
@@ -88,12 +92,15 @@ def dialog_centroid_features_by_key(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def chunk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of 64-value embedding chunks rolled up per client, report month, window and chunk."""
     return vec.chunk_rollup(_dialogs(spark, tables_dir), DIALOG_CHUNK)
 
 
 def trajectory_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread, entropy, pairwise distances and path length of dialog embeddings per window."""
     return vec.trajectory_features(_dialogs(spark, tables_dir))
 
 
 def group_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and report month, the first dialog's scores on the month's principal axes."""
     return vec.group_pca(_dialogs(spark, tables_dir))
