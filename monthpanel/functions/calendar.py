@@ -34,6 +34,7 @@ def month_index(c: Column) -> Column:
 
 
 def month_start(idx: Column) -> Column:
+    """First day of the month with index ``idx``."""
     return F.make_date(F.floor(idx / 12).cast("int"), (F.pmod(idx, F.lit(12)) + 1).cast("int"), F.lit(1))
 
 
@@ -58,4 +59,5 @@ def feature_month_of_report(r: Column) -> Column:
 
 
 def lit_date(text: str) -> Column:
+    """A date literal from ISO text."""
     return F.lit(dt.date.fromisoformat(text))

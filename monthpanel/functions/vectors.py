@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 
 def as_double_array(c: Column) -> Column:
+    """The array cast to ``array<double>`` for exact arithmetic."""
     return c.cast("array<double>")
 
 
 def dot(a: Column, b: Column) -> Column:
+    """Dot product of two equal-length arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
 def norm(a: Column) -> Column:
+    """Euclidean length of an array."""
     return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, v: acc + v * v))
 
 
@@ -32,15 +35,18 @@ def cosine(a: Column, b: Column, a_norm: Column | None = None, b_norm: Column |
 
 
 def euclidean(a: Column, b: Column) -> Column:
+    """Euclidean distance between two equal-length arrays."""
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
                               F.lit(0.0).cast("double"), lambda acc, v: acc + v))
 
 
 def array_sum(a: Column) -> Column:
+    """Sum of the elements."""
     return F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
 def array_mean(a: Column) -> Column:
+    """Mean of the elements."""
     return array_sum(a) / F.size(a)
 
 

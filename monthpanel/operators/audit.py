@@ -43,11 +43,13 @@ def buyers(labels: DataFrame, targets: list[str] = TARGET_COLS) -> DataFrame:
 
 
 def with_buyer(universe: DataFrame, labels: DataFrame) -> DataFrame:
+    """The universe with ``buyer``: a label client with any target 1 in any row."""
     b = buyers(labels).select("client_id", F.col("bought_is_target").alias("buyer"))
     return universe.join(b, "client_id", "left").fillna(False, subset=["buyer"])
 
 
 def coverage_report(universe_with_buyer: DataFrame) -> DataFrame:
+    """Clients per combination of presence flags and buyer status."""
     flags = [f"in_{s}" for s in SOURCES] + ["buyer"]
     return universe_with_buyer.groupBy(*flags).agg(F.count(F.lit(1)).alias("clients"))
 

@@ -111,6 +111,7 @@ def hard_negative_months(labels: DataFrame, label: str = "is_target", lags: tupl
 
 def with_hard_negative_flag(labels: DataFrame, label: str = "is_target",
                             lags: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Label rows with ``_hard``: no purchase now, a purchase ``lags`` months later."""
     prepared = labels.withColumn("_m", month_index(F.col("mon"))) \
         .withColumn("_later", F.when(F.col("mon") == F.last_day("mon"), F.col(label)))
     return prepared.withColumn("_hard", hard_negative_months(prepared, label, lags)).drop("_m", "_later")
@@ -135,6 +136,7 @@ def parse_holdouts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def report_dropped(bad: DataFrame, what: str) -> int:
+    """Count the dropped rows and log a warning when there are any."""
     n = bad.count()
     if n:
         log.warning("%s: dropped %d row(s) with an unparseable date", what, n)

@@ -55,6 +55,7 @@ EncoderFactory = Callable[[], object]
 
 
 def hashing_encoder_factory(dim: int = EMBEDDING_DIM) -> EncoderFactory:
+    """Factory of the built-in hashing encoder, picklable for tasks."""
     return lambda: HashingEncoder(dim)
 
 

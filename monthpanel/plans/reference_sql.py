@@ -64,6 +64,7 @@ def _centroid_fragments() -> dict[str, str]:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 

@@ -32,6 +32,7 @@ def read_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None =
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -47,6 +48,7 @@ def read_keys_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   compression: str = "zstd", mode: str = "overwrite") -> str:
+    """Write ``df`` as Parquet (optionally partitioned) and return the path."""
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

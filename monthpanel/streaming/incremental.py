@@ -68,6 +68,7 @@ def run_partials(stream: DataFrame, reduce_batch, home: str) -> str:
 
 
 def read_partials(spark: SparkSession, partials: str, schema: str) -> DataFrame:
+    """All partial aggregates written so far (empty when none)."""
     if not path_is_dir(spark, partials):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(partials)
