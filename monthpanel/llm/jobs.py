@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthpanel.llm.batches import tokenizer_file
 from monthpanel.llm.exact_dedup import exact_groups
+from monthpanel.llm.language import identify_languages
+from monthpanel.llm.personal_data import personal_data_report
 from monthpanel.llm.pieces import piece_report
 from monthpanel.llm.secrets import secret_report
 from monthpanel.llm.token_count import count_tokens
@@ -33,3 +35,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, as counts and digests."""
     return piece_report(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that learns outside the held-out fold."""
+    return identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the pattern matches, and all spans."""
+    return personal_data_report(_table(spark, tables_dir, "documents"))
