@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from monthpanel.llm.batches import tokenizer_file
 from monthpanel.llm.exact_dedup import exact_groups
 from monthpanel.llm.language import identify_languages
+from monthpanel.llm.near_dedup import near_duplicates
 from monthpanel.llm.personal_data import personal_data_report
 from monthpanel.llm.pieces import piece_report
 from monthpanel.llm.secrets import secret_report
@@ -45,3 +46,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the pattern matches, and all spans."""
     return personal_data_report(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingle sets overlap by 80 % or more, named by their smallest id."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), size=4)
