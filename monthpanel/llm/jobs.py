@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthpanel.llm.batches import tokenizer_file
+from monthpanel.llm.decontamination import contaminated
 from monthpanel.llm.exact_dedup import exact_groups
 from monthpanel.llm.language import identify_languages
 from monthpanel.llm.near_dedup import near_duplicates
@@ -51,3 +52,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 4-word shingle sets overlap by 80 % or more, named by their smallest id."""
     return near_duplicates(_table(spark, tables_dir, "documents"), size=4)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain at least half the words of a benchmark item, in any order of passages."""
+    return contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
