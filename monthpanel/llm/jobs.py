@@ -13,6 +13,7 @@ from monthpanel.llm.personal_data import personal_data_report
 from monthpanel.llm.pieces import piece_report
 from monthpanel.llm.secrets import secret_report
 from monthpanel.llm.token_count import count_tokens
+from monthpanel.llm.warc import archive_report
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain at least half the words of a benchmark item, in any order of passages."""
     return contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written to archives and read back: size and digest of each payload, and who stores it."""
+    return archive_report(_table(spark, tables_dir, "pages"))
