@@ -84,10 +84,10 @@ def array_median(a: Column) -> Column:
 
 
 def chunks(a: Column, size: int) -> Column:
-    """Consecutive chunks of ``size`` values; the last one may be shorter."""
+    """Consecutive chunks of ``size`` values; the last one may be shorter.  An empty array has none."""
     n_chunks = F.ceil(F.size(a) / F.lit(size)).cast("int")
-    return F.transform(F.sequence(F.lit(0), n_chunks - 1),
-                       lambda i: F.slice(a, i * size + 1, F.lit(size)))
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(n_chunks, F.lit(1)) - 1), lambda i: i < n_chunks)
+    return F.transform(starts, lambda i: F.slice(a, i * size + 1, F.lit(size)))
 
 
 def element_stats(a: Column, moments: Column, prefix: str = "", median: bool = True) -> list[Column]:
@@ -100,7 +100,7 @@ def element_stats(a: Column, moments: Column, prefix: str = "", median: bool = T
         F.array_min(a).alias(f"{prefix}min"),
         F.array_max(a).alias(f"{prefix}max"),
         (moments["mean"] * moments["n"]).alias(f"{prefix}sum"),
-        F.sqrt(moments["m2"] / moments["n"]).alias(f"{prefix}std"),
+        F.sqrt(moments["m2"] / F.nullif(moments["n"], F.lit(0))).alias(f"{prefix}std"),
         moments["mean"].alias(f"{prefix}mean"),
     ]
     if median:

@@ -117,18 +117,7 @@ def split_overlap(train: DataFrame, test: DataFrame, holdouts: DataFrame) -> Dat
             .select("check_name", "client_id"))
 
 
-def approx_source_sizes(sources: dict[str, list[DataFrame]], rsd: float = 0.01,
-                        exact_below: int = 2000) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct clients of each source (order-insensitive).
-
-    A source the sketch puts below ``exact_below`` clients is recounted
-    exactly, since one register collision is already a large relative error
-    in a tiny set; only the (source, client) pairs of such sources move.
-    """
-    tagged = tagged_clients(sources)
-    sketch = tagged.groupBy("source").agg(F.approx_count_distinct("client_id", rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < exact_below).select("source")
-    exact = tagged.join(F.broadcast(small), "source", "left_semi").groupBy("source") \
-        .agg(F.count_distinct("client_id").alias("_exact"))
-    return sketch.join(exact, "source", "left").select(
-        "source", F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_clients"))
+def approx_source_sizes(sources: dict[str, list[DataFrame]], log_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of the distinct clients of each source, exact for small sources, in one scan."""
+    size = F.theta_sketch_estimate(F.theta_sketch_agg("client_id", log_entries)).cast("double")
+    return tagged_clients(sources).groupBy("source").agg(size.alias("approx_clients"))

@@ -56,7 +56,7 @@ def monthly_counts(events: DataFrame, levels: tuple[int, ...] = GEO_LEVELS,
     counts = (cell_visits(scoped, levels)
               .groupBy("client_id", "cell_level", "cell_id", month_index(F.col("event_time")).alias("em"))
               .agg(F.count(F.lit(1)).alias("visits")))
-    return counts.repartition("client_id", "cell_level") if cluster_by_client else counts
+    return counts.repartition("client_id", "cell_level", "cell_id") if cluster_by_client else counts
 
 
 def to_windows(counts: DataFrame, windows: tuple[str, ...] = WINDOWS,

@@ -48,10 +48,9 @@ def client_month_spine(labels: DataFrame, first_month: str = FIRST_FEATURE_MONTH
     """
     lo, hi = month_index_of(first_month), month_index_of(last_month)
     first = labels.groupBy("client_id").agg(F.min("mon").alias("_first"))
-    return (first
+    return (first.where(month_index(F.col("_first")) <= hi)
             .select("client_id", F.explode(F.sequence(F.greatest(month_index(F.col("_first")), F.lit(lo)),
                                                       F.lit(hi))).alias("_m"))
-            .where(F.col("_m") <= hi)
             .select("client_id", report_month(F.col("_m")).alias("report_next_end")))
 
 

@@ -125,7 +125,7 @@ def next_report_month(labels: DataFrame) -> DataFrame:
 
 def parse_holdouts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct holdout keys with the date parsed, and the rows dropped for bad dates."""
-    text = F.trim(F.col("report_next_end"))
+    text = F.regexp_replace("report_next_end", r"^\s+|\s+$", "")
     parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
                     F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
     with_date = raw.withColumn("_date", parsed)

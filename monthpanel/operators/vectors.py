@@ -265,7 +265,6 @@ def _back(month: str, k: int) -> str:
 # ---------------------------------------------------------------- trajectories
 
 TRAJECTORY_WINDOWS = {"month": 1, "expanding": None}
-VARIANCE_FLOOR = 1e-12
 
 
 def _moments(vecs: DataFrame) -> DataFrame:
@@ -285,7 +284,6 @@ def _moment_features(m: DataFrame) -> DataFrame:
     mean = F.transform(s, lambda x: x / n)
     var = F.transform(F.arrays_zip(s.alias("a"), s2.alias("b")),
                       lambda z: F.greatest(z["b"] / n - (z["a"] / n) * (z["a"] / n), F.lit(0.0)))
-    var = F.transform(var, lambda v: F.when(v < VARIANCE_FLOOR, F.lit(0.0)).otherwise(v))
     entropy = -F.aggregate(var, F.lit(0.0), lambda acc, v: acc + F.when(v > 0, v * F.log(v)).otherwise(F.lit(0.0)))
     return m.select("client_id", "fm", "time_window", "n_vectors", mean.alias("mean_embedding"),
                     array_sum(s).alias("sum_embedding"),

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +13,13 @@ from monthpanel.operators.reshape import pivot_wide
 from monthpanel.plans import history_jobs, sampling_jobs
 from monthpanel.plans.common import clean_all_labels, materialise
 from monthpanel.plans.vector_jobs import SEQUENCE_CHUNK, _dialogs, _sequences
-from monthpanel.session import path_exists, work_dir
+from monthpanel.session import path_exists, saved_state
 from monthpanel.sources.schemas import TARGET_COLS
 from monthpanel.sources.tables import read_table
 
 KEYS = ["client_id", "report_next_end"]
 
 
-def _stable_table(spark: SparkSession, name: str, tables_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/tables/{name}/{tag}"
-
-
 def refresh_report_month(spark: SparkSession, tables_dir: str, report_month: str = "2023-01-31",
                          table: str | None = None) -> DataFrame:
     """Recompute the trailing purchase sums of one report month and replace only that partition.
@@ -36,7 +29,7 @@ def refresh_report_month(spark: SparkSession, tables_dir: str, report_month: str
     partition when the job succeeds, so other months are never touched and a
     rerun -- also after a stop midway -- leaves exactly one copy of each row.
     """
-    path = table or _stable_table(spark, "trailing_purchase_sums", tables_dir)
+    path = table or saved_state(spark, "tables", "trailing_purchase_sums", tables_dir)
     labels = clean_all_labels(spark, tables_dir)
     # A table counts as stored only once a write has committed (its _SUCCESS
     # marker); a first build stopped midway is simply built again.

@@ -30,8 +30,9 @@ def _month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits and distinct visitors per cell level, cell, report month and window."""
-    return geo.cell_traffic(_windowed(spark, tables_dir))
+    """Visits of the calendar year and distinct visitors per cell level, cell, report month and window."""
+    counts = geo.monthly_counts(_events(spark, tables_dir), lookback=1, cluster_by_client=True)
+    return geo.cell_traffic(geo.per_client_cell(geo.to_windows(counts)))
 
 
 def cell_traffic_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,30 +102,19 @@ def approx_geo_profile(spark: SparkSession, tables_dir: str, accuracy: int = 100
             .join(m2.withColumn("_k", one), "_k", "left").drop("_k"))
 
 
-def approx_cell_uniq_clients(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                             exact_below: int = 2000) -> DataFrame:
-    """Exact visits and approximate distinct visitors per cell, level and month.
+def approx_cell_uniq_clients(spark: SparkSession, tables_dir: str, log_entries: int = 14) -> DataFrame:
+    """Exact visits and approximate distinct visitors per cell, level and month, in one scan.
 
-    A HyperLogLog++ sketch per cell (merged map-side, so one small shuffle)
-    estimates the visitors.  Linear counting can miss a visitor or two in tiny
-    cells, which is a large relative error there, so cells the sketch puts
-    below ``exact_below`` are recounted exactly -- only their (cell, client)
-    pairs are shuffled.  Above that size the sketch's error (about 0.8%) is
-    far inside 5%.  Both steps are independent of row order and partitioning.
+    A theta sketch holds up to 2^``log_entries`` visitors of a cell exactly and
+    the smallest hashes of more; its standard error is then below 1 %.  Sketches
+    merge before the shuffle, and the estimate does not depend on row order.
     """
-    year = (F.col("event_time") >= F.lit("2022-01-01 00:00:00").cast("timestamp_ntz")) \
-        & (F.col("event_time") < F.lit("2023-01-01 00:00:00").cast("timestamp_ntz"))
-    visits = geo.cell_visits(_events(spark, tables_dir).where(year)) \
-        .select("cell_level", "cell_id", month_index(F.col("event_time")).alias("fm"), "client_id")
-    keys = ["cell_level", "cell_id", "fm"]
-    sketch = visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("count_trx"),
-                                       F.approx_count_distinct("client_id", rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < exact_below).select(*keys)
-    exact = visits.join(small, keys, "left_semi").groupBy(*keys) \
-        .agg(F.count_distinct("client_id").alias("_exact"))
-    return (sketch.join(exact, keys, "left")
+    return (geo.cell_visits(_events(spark, tables_dir).where(F.year("event_time") == 2022))
+            .groupBy("cell_level", "cell_id", month_index(F.col("event_time")).alias("fm"))
+            .agg(F.count(F.lit(1)).alias("count_trx"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("client_id", log_entries)).cast("double").alias("n"))
             .select("cell_level", "cell_id", report_month(F.col("fm")).alias("report_next_end"), "count_trx",
-                    F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_uniq_clients")))
+                    F.col("n").alias("approx_uniq_clients")))
 
 
 def visit_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:

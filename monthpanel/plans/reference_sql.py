@@ -24,6 +24,8 @@ def _fragments() -> dict[str, str]:
         "labels": (SQL_DIR / "_labels.sql").read_text().strip(),
         "universe": (SQL_DIR / "_universe.sql").read_text().strip(),
         "geo": (SQL_DIR / "_geo.sql").read_text().strip(),
+        "geo_of_year": (SQL_DIR / "_geo.sql").read_text().strip().replace(
+            "geo_events", "(SELECT * FROM geo_events WHERE year(event_time) = 2022)"),
         "vectors": (SQL_DIR / "_vectors.sql").read_text().strip(),
         "holdouts": (SQL_DIR / "_holdouts.sql").read_text().strip(),
         "prebuy": sep.join(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,7 +41,8 @@ def work_dir(spark: SparkSession) -> str:
     session so that every later job of the same session shares it.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # Not sc.getCheckpointDir(): that adds a folder of its own for every application.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
@@ -67,3 +69,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def saved_state(spark: SparkSession, kind: str, job: str, tables_dir: str) -> str:
+    """The folder that ``job`` keeps for one input, the same in every session with the same work folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(fs.makeQualified(hpath).toString().encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{kind}/{job}/{tag}"

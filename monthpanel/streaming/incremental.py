@@ -19,8 +19,6 @@ last committed batch.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 from monthpanel.functions.calendar import month_index, report_month, report_month_of_time
 from monthpanel.operators import geo
 from monthpanel.operators.transactions import normalize_amounts
-from monthpanel.session import path_is_dir, work_dir
+from monthpanel.session import path_is_dir, saved_state
 from monthpanel.sources.schemas import SCHEMAS
 from monthpanel.sources.tables import read_table
 
@@ -44,8 +42,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
 
 def stream_home(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Stable folder of one job over one input: rerunning resumes from its checkpoint."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{tag}"
+    return saved_state(spark, "streams", job, tables_dir)
 
 
 def run_available(writer, checkpoint: str) -> None:

@@ -19,9 +19,11 @@ from monthpanel.plans.reference_sql import reference_sql
 def skewed(data_root):
     src = os.path.join(data_root, "sf0.01")
     out = tempfile.mkdtemp(prefix="skewed-")
+    hot_tables = ("geo_events", "dialogs")
     for name in os.listdir(src):
-        shutil.copy(os.path.join(src, name), os.path.join(out, name))
-    for table in ("geo_events", "dialogs"):
+        if name.endswith(".parquet") and name.removesuffix(".parquet") not in hot_tables:
+            shutil.copyfile(os.path.join(src, name), os.path.join(out, name))
+    for table in hot_tables:
         t = pq.read_table(os.path.join(src, f"{table}.parquet"))
         # A made-up client id takes over every third row (a third of all rows) for the test.
         hot = pa.array(np.arange(t.num_rows) % 3 == 0)

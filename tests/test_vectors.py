@@ -36,7 +36,7 @@ def test_trajectory_example(spark):
 def _brute_trajectory(vs):
     x = np.array(vs, dtype=np.float64)
     var = x.var(axis=0)
-    ent = -sum(v * np.log(v) for v in var if v > 1e-12)
+    ent = -sum(v * np.log(v) for v in var if v > 0)
     d = [np.linalg.norm(x[i] - x[j]) for i, j in combinations(range(len(x)), 2)]
     steps = [np.linalg.norm(x[i + 1] - x[i]) for i in range(len(x) - 1)]
     return (len(x), x.sum(), var.mean(), ent, min(d) if d else 0.0, max(d) if d else 0.0,
