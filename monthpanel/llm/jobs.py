@@ -11,6 +11,7 @@ from monthpanel.llm.language import identify_languages
 from monthpanel.llm.near_dedup import near_duplicates
 from monthpanel.llm.personal_data import personal_data_report
 from monthpanel.llm.pieces import piece_report
+from monthpanel.llm.repeats import repeat_report
 from monthpanel.llm.secrets import secret_report
 from monthpanel.llm.token_count import count_tokens
 from monthpanel.llm.warc import archive_report
@@ -63,3 +64,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All web pages written to archives and read back: size and digest of each payload, and who stores it."""
     return archive_report(_table(spark, tables_dir, "pages"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document has."""
+    return repeat_report(_table(spark, tables_dir, "documents"))
