@@ -6,14 +6,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthpanel.llm.batches import text_chunks
-from monthpanel.plans.common import materialise
 
-SEED = 24  # bytes hashed to find where equal strings meet
+SEED = 16  # bytes hashed to find where equal strings meet
 END = 0xFF  # closes a piece of text; no UTF-8 text contains this byte
 
 
@@ -24,8 +24,7 @@ def seed_hashes(data: np.ndarray) -> np.ndarray:
         word = word[:-shift] | word[shift:] << np.uint64(8 * shift)
     n = len(word) - SEED + 8
     mixed = word[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for k, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
-        mixed = (mixed ^ mixed >> np.uint64(29)) + word[k:k + n] * np.uint64(factor)
+    mixed = (mixed ^ mixed >> np.uint64(29)) + word[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ mixed >> np.uint64(32)
 
@@ -159,12 +158,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 12 <<
     the smallest id travel on, since the others are settled; a passage in a third
     of all documents so reaches its bucket once per chunk.
     """
-    spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(1)
+        packer = zstandard.ZstdCompressor(3)
         for ids, texts in text_chunks(batches):
             raw = [np.frombuffer(t.encode(), np.uint8) for t in texts]
             parts = [pieces_of(r, length) for r in raw]
@@ -196,20 +194,21 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 12 <<
             spans = _span_batch(list(zip(owner[settled].tolist(), start[settled].tolist(), end[settled].tolist())))
             n, m = len(blobs), len(settled)
             yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(numbers + [None] * m, pa.int64()), "blob": pa.array(blobs + [None] * m, pa.binary()),
+                "bucket": pa.array(numbers + (owner[settled] % buckets).tolist(), pa.int64()), "blob": pa.array(blobs + [None] * m, pa.binary()),
                 **{k: pa.concat_arrays([pa.nulls(n, pa.int64()), v]) for k, v in spans.items()}})
 
     def search(table: pa.Table) -> pa.Table:
         heads, texts = [], []
-        for blob in table["blob"]:
+        settled = table.filter(pc.is_null(table["blob"])).select(["id", "start", "end"])
+        for blob in table["blob"].drop_null():
             raw = zstandard.ZstdDecompressor().decompress(blob.as_py())
             n = int(np.frombuffer(raw[:8], np.int64)[0])
             heads.append(np.frombuffer(raw[8:8 + 32 * n], np.int64).reshape(4, n))
             texts.append(raw[8 + 32 * n:])
-        key, owner, start, size = np.concatenate(heads, axis=1)
+        key, owner, start, size = np.concatenate(heads, axis=1) if heads else np.empty((4, 0), np.int64)
         data, at = b"".join(texts), np.cumsum(size) - size
         order = np.lexsort((owner, key))
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(key[order])) + 1, [len(order)]])
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(key[order])) + 1, [len(order)]]) if heads else [0]
         found, held, held_bytes = [], [], 0
         for a, b in zip(edges, edges[1:]):
             if owner[order[a]] != owner[order[b - 1]]:  # a key of one document has nothing to share
@@ -219,13 +218,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 12 <<
                 rows = np.concatenate(held)
                 found += earlier_strings(owner[rows], start[rows], [data[at[i]:at[i] + size[i]] for i in rows], length)
                 held, held_bytes = [], 0
-        return pa.table(_span_batch(found))
+        return pa.concat_tables([pa.table(_span_batch(found)), settled])
 
     cuts = docs.mapInArrow(cut, "bucket long, blob binary, id long, start long, end long")
-    cuts = materialise(spark, cuts, "text_pieces")
-    spans = (cuts.where("bucket is not null").select("bucket", "blob").repartition(buckets, "bucket").groupBy("bucket")
-             .applyInArrow(search, "id long, start long, end long"))
-    return spans.union(cuts.where("bucket is null").select("id", "start", "end"))
+    return cuts.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(search, "id long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
