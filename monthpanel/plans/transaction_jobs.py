@@ -24,6 +24,12 @@ def normalize_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialise(spark, normal, "normalized_transactions")
 
 
+def transaction_month_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal amounts per client, report month and event type: how many, their sum, mean and spread."""
+    return trx_ops.month_aggregates(
+        trx_ops.normalize_amounts(_trx(spark, tables_dir), read_table(spark, tables_dir, "price_index")))
+
+
 def currency_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions per currency code and their share, most frequent first."""
     return trx_ops.currency_counts(_trx(spark, tables_dir))
