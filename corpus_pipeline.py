@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from monthpanel.llm.batches import tokenizer_file
 from monthpanel.llm.decontamination import contaminated
 from monthpanel.llm.exact_dedup import exact_groups
-from monthpanel.llm.language import UNKNOWN, fit_language_model, predict_language
+from monthpanel.llm.language import fit_language_model, language_probability
 from monthpanel.llm.near_dedup import near_duplicates
 from monthpanel.llm.pieces import encode_pieces
 from monthpanel.plans.common import materialise
 
+# Clean documents that the model had not seen all scored above 0.9, random letters of a paragraph's length almost all below 0.1.
+LEAST_LANGUAGE = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or without a letter."""
-    model = fit_language_model(docs)
-    found = docs.withColumn("_language", predict_language(docs, model)["lang_pred"])
-    return found.where(F.col("_language") != UNKNOWN).select(*docs.columns)
+    """Drop documents without a letter and those that are letter noise rather than any language.
+
+    A document stays if it is in some language with a probability of at least
+    ``LEAST_LANGUAGE``.  Without any labelled document all with letters stay.
+    """
+    model = fit_language_model(docs, noise=True)
+    found = docs.withColumn("_known", language_probability(docs, model))
+    return found.where(F.col("_known") >= LEAST_LANGUAGE).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,6 +68,26 @@ class LanguageModel:
         p = self.probabilities(text)
         return self.languages[int(p.argmax())], float(p.max())
 
+    def known(self, text: str | None) -> float:
+        """Probability that a text is in any language at all: 0 without letters, 1 for letters if no language is known."""
+        if not text or not LETTER.search(text):
+            return 0.0
+        if UNKNOWN not in self.languages:
+            return 1.0
+        return 1.0 - float(self.probabilities(text)[self.languages.index(UNKNOWN)])
+
+
+def letter_noise(texts: list[str], n: int, seed: int = 6) -> list[str]:
+    """``n`` texts of 5 to 3,000 characters, drawn evenly from some of the letters that ``texts`` use, and spaces."""
+    rng = np.random.default_rng(seed)
+    letters = sorted(c for c in set().union(*(t.lower() for t in texts)) if LETTER.match(c))
+    made = []
+    for _ in range(n if letters else 0):
+        some = rng.permutation(letters)[:rng.integers(min(5, len(letters)), len(letters) + 1)]
+        size, spaces = int(np.exp(rng.uniform(np.log(5), np.log(3000)))), rng.uniform(0, 0.25)
+        made.append("".join(np.where(rng.random(size) < spaces, " ", rng.choice(some, size))))
+    return made
+
 
 def train(texts: list[str], labels: list[str], idf: np.ndarray, alpha: float = 0.5, beta: float = 1.0,
           l1: float = 0.02, l2: float = 0.01, epochs: int = 6, scale: float = 20.0, seed: int = 5) -> LanguageModel:
@@ -112,12 +132,14 @@ def train(texts: list[str], labels: list[str], idf: np.ndarray, alpha: float = 0
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                       rows_per_language: int = 600) -> LanguageModel:
+                       rows_per_language: int = 600, noise: bool = False) -> LanguageModel:
     """Fit on the rows of ``labelled`` that have a text and a label.
 
     Document frequencies cover all of them; the weights are fitted in one task
     on a sample of about ``rows_per_language`` rows of each language.  Without
-    any labelled row the model knows no language and answers ``und``.
+    any labelled row the model knows no language and answers ``und``.  With
+    ``noise`` it also learns ``und`` from made-up letter noise, as many texts as
+    a language has on average, so that it can tell a text that fits no language.
     """
     rows = (labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
             .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")))
@@ -128,7 +150,9 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         found = sorted(pa.Table.from_batches(batches).to_pylist(), key=lambda r: (r["id"], r["text"])) if (
             batches := list(batches)) else []
         if found:
-            m = train([r["text"] for r in found], [r["label"] for r in found], idf)
+            texts, labels = [r["text"] for r in found], [r["label"] for r in found]
+            made = letter_noise(texts, -(-len(texts) // len(set(labels)))) if noise else []
+            m = train(texts + made, labels + [UNKNOWN] * len(made), idf)
             yield pa.RecordBatch.from_pydict({
                 "language": m.languages, "bias": m.bias, "weights": [w.tobytes() for w in m.weights.T]})
 
@@ -150,6 +174,17 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     return predict(F.col(text_col))
 
 
+def language_probability(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
+    """A column for ``docs``: the probability that the text is in any language; ``model`` was fitted with noise."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.known(t) for t in texts], dtype="float64")
+
+    return known(F.col(text_col))
+
+
 def in_held_out_fold(id_col: str = "doc_id") -> Column:
     """Whether a document belongs to the quarter that no model may learn from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))

@@ -1,9 +1,11 @@
 """The corpus pipeline keeps clean documents, drops what each stage names, and encodes the rest."""
 
 import os
+import random
 
 import corpus_pipeline
 from monthpanel.llm.exact_dedup import exact_groups
+from monthpanel.llm.language import fit_language_model, in_held_out_fold, language_probability
 
 
 def test_every_stage(spark, sf001):
@@ -19,3 +21,20 @@ def test_every_stage(spark, sf001):
     assert counts[1] == exact_groups(docs).where("kept").count() and counts[3] > 0.6 * counts[0]
     final = corpus_pipeline.run(spark, sf001)
     assert final.count() == counts[3] and final.where("decoded is null or size(ids) = 0").count() == 0
+
+
+def test_language_stage_without_labels(spark, sf001):
+    docs = spark.createDataFrame([(1, "the with of and", None), (2, "12 .. 34", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf001).collect()] == [1]
+
+
+def test_language_stage_drops_letter_noise_only(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    rng = random.Random(7)  # the noise is made up for the test
+    noise = [(-i, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400)), None) for i in range(1, 21)]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(spark.createDataFrame(noise, docs.schema)), sf001)
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == docs.count()
+    unseen = docs.where(in_held_out_fold())
+    model = fit_language_model(docs.where(~in_held_out_fold()), noise=True)
+    assert unseen.where(language_probability(unseen, model) < corpus_pipeline.LEAST_LANGUAGE).count() == 0
