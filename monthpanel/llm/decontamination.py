@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from heapq import heapify, heappop, heappush
@@ -15,19 +16,57 @@ from monthpanel.llm.batches import text_chunks
 from monthpanel.llm.shingles import PUNCTUATION, shingle_hashes, word_hashes
 
 
-def greedy_tiles(diagonals: np.ndarray, starts: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+# Scripts without spaces between words, and how much of a word one character is, in twelfths.
+WORD = 12
+HAN_KANA, HAN_KANA_SHARE = "\u3005-\u3007\u3041-\u3096\u30a1-\u30fa\u30fc\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff", 8
+SOUTH_EAST, SOUTH_EAST_SHARE = "\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u1049\u1780-\u17d3", 3  # Thai, Lao, Burmese, Khmer
+UNSPACED = re.compile(f"[{HAN_KANA}{SOUTH_EAST}]")
+WIDE_PUNCTUATION = re.compile("[\u3001-\u3003\u3008-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def split_words(text: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and from each word on the end of the shortest run that is worth ``seed`` words.
+
+    In scripts without spaces every character stands as a word of its own, but
+    is worth only its share of one.  The end is past the last word where too little is left.
+    """
+    if len(text.encode("latin-1", "ignore")) == len(text) or not UNSPACED.search(text):
+        words = word_hashes(text, PUNCTUATION)
+        return words, np.arange(seed, len(words) + seed)
+    spaced = UNSPACED.sub(r" \g<0> ", WIDE_PUNCTUATION.sub(" ", text))
+    words = word_hashes(spaced, PUNCTUATION)
+    share = dict.fromkeys(word_hashes(" ".join(set(UNSPACED.findall(text)))).tolist(), HAN_KANA_SHARE)
+    share |= dict.fromkeys(word_hashes(" ".join(set(re.findall(f"[{SOUTH_EAST}]", text)))).tolist(), SOUTH_EAST_SHARE)
+    worth = np.cumsum([0, *(share.get(w, WORD) for w in words.tolist())])
+    return words, np.searchsorted(worth, worth[:-1] + seed * WORD)
+
+
+def seeds(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the run from each word to its end, for all words whose run is complete."""
+    sizes = (ends - np.arange(len(words)))[ends <= len(words)]
+    if len(sizes) and sizes.min() == sizes.max():
+        return shingle_hashes(words, int(sizes[0]))[:len(sizes)]
+    hashes = np.zeros(len(sizes), np.uint64)
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        hashes[own] = shingle_hashes(words, int(size))[own]
+    return hashes
+
+
+def greedy_tiles(diagonals: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
     """Non-overlapping matches (start in the text, start in the item, length), always the longest that is left.
 
     ``starts`` and ``diagonals`` (start in the text less start in the item) are
-    the matches of ``seed`` words.  Seeds that follow each other on a diagonal
-    are one longer match.  A match that runs into an earlier tile is cut to the
-    parts that are still free, which compete again by their length.
+    the matches of seeds; ``ends`` has the end of the seed at each word of the
+    text.  Seeds that follow each other on a diagonal are one longer match.  A
+    match that runs into an earlier tile is cut to the parts that are still
+    free and hold a seed, which compete again by their length.
     """
     order = np.lexsort((starts, diagonals))
     d, s = diagonals[order], starts[order]
     breaks = np.flatnonzero((np.diff(d) != 0) | (np.diff(s) != 1)) + 1
     first, last = np.append(0, breaks), np.append(breaks, len(s)) - 1
-    heap = [(int(s[a] - s[b]) - seed, int(s[a]), int(s[a] - d[a])) for a, b in zip(first, last)]
+    heap = [(int(s[a] - ends[s[b]]), int(s[a]), int(s[a] - d[a])) for a, b in zip(first, last)]
     heapify(heap)
     in_text: set[int] = set()
     in_item: set[int] = set()
@@ -41,19 +80,19 @@ def greedy_tiles(diagonals: np.ndarray, starts: np.ndarray, seed: int) -> list[t
             in_item.update(range(j, j - size))
         elif free:
             for part in np.split(free, np.flatnonzero(np.diff(free) > 1) + 1):
-                if len(part) >= seed:
+                if ends[i + part[0]] <= i + part[-1] + 1:
                     heappush(heap, (-len(part), i + int(part[0]), j + int(part[0])))
     return tiles
 
 
 class SeedIndex:
-    """Every run of ``seed`` words of a block of benchmark items, sorted by its hash."""
+    """Every run worth ``seed`` words of a block of benchmark items, sorted by its hash."""
 
     def __init__(self, items: list[Row], seed: int):
         self.ids, self.seed = [r.item_id for r in items], seed
-        words = [word_hashes(r.text or "", PUNCTUATION) for r in items]
-        self.length = np.array([len(w) for w in words])
-        grams = [shingle_hashes(w, seed) if len(w) >= seed else w[:0] for w in words]
+        words = [split_words(r.text or "", seed) for r in items]
+        self.length = np.array([len(w) for w, _ in words])
+        grams = [seeds(*w) for w in words]
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
         hashes = np.concatenate(grams)
@@ -62,10 +101,10 @@ class SeedIndex:
 
     def matches(self, text: str, least: float) -> Iterator[tuple[int, int, int, float]]:
         """(item, tiles, words covered, coverage) of the items that ``text`` covers to ``least`` or more."""
-        words = word_hashes(text, PUNCTUATION)
-        if len(words) < self.seed or not len(self.hashes):
+        words, ends = split_words(text, self.seed)
+        grams = seeds(words, ends)
+        if not len(grams) or not len(self.hashes):
             return
-        grams = shingle_hashes(words, self.seed)
         low = np.searchsorted(self.hashes, grams)
         at = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == grams)
         if not len(at):
@@ -77,11 +116,12 @@ class SeedIndex:
         order = np.argsort(item, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
             i = int(item[own[0]])
-            within = np.unique(place[own])
-            reach = np.minimum(np.diff(within, append=within[-1] + self.seed), self.seed).sum()
+            within, first = np.unique(place[own], return_index=True)
+            size = ends[start[own][first]] - start[own][first]
+            reach = np.minimum(np.diff(within, append=within[-1] + size[-1]), size).sum()
             if reach < least * self.length[i]:
                 continue  # even all seeds together cover too little
-            tiles = greedy_tiles(start[own] - place[own], start[own], self.seed)
+            tiles = greedy_tiles(start[own] - place[own], start[own], ends)
             covered = sum(t[2] for t in tiles)
             if covered >= least * self.length[i]:
                 yield i, len(tiles), covered, covered / self.length[i]
@@ -93,17 +133,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Words are compared without case and punctuation.  Tiles are at least
     ``seed`` words long and may stand in any order, so passages that were cut
-    up and rearranged still count.
+    up and rearranged still count.  Chinese, Japanese, Thai, Lao, Burmese and
+    Khmer are compared by characters; there a tile has at least as many
+    characters as ``seed`` words have on average: 8 in Chinese and Japanese, 20
+    in the others for a ``seed`` of 5.
 
     The benchmark is the query set.  It is taken in blocks of about
     ``block_bytes`` of text; each block's index is sent to all tasks and each
     block reads the corpus once, so memory stays the same however large the
     benchmark is.  Documents are never shuffled.
 
-    A null or empty text and items with fewer than ``seed`` words match nothing.
+    A null or empty text matches nothing.  Neither do items shorter than one
+    tile: so few words also stand in texts that never saw the benchmark.
     Rows with null or repeated ids are reported under the id they have.
 
-    Returns ``id_col``, ``item_id``, ``n_tiles``, ``n_words`` (covered) and ``coverage``.
+    Returns ``id_col``, ``item_id``, ``n_tiles``, ``n_words`` (covered; or characters) and ``coverage``.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")

@@ -56,3 +56,16 @@ def test_leaks(spark):
         found = contaminated(docs, bench, block_bytes=size).collect()
         assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 0, 1.0), (1, 0, 1.0), (2, 1, 1.0), (5, 3, 1.0)]
     assert contaminated(docs.limit(0), bench).count() == 0 and contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_scripts_without_spaces():
+    rng = random.Random(8)  # random characters, made up for the test
+    han, thai = ([chr(rng.randrange(*span)) for _ in range(60)] for span in ((0x4E00, 0x9FFF), (0x0E01, 0x0E2F)))
+    items = ["".join(han[:30]), "".join(thai), "".join(han[30:36]), "plain words of a spaced script " + "".join(han[40:50])]
+    index = SeedIndex([Row(item_id=i, text=t) for i, t in enumerate(items)], 5)
+    found = lambda text: [(i, n, c) for i, _, n, c in index.matches(text, 0.5)]
+    assert found("前文。" + items[0][:15] + "，" + items[0][15:] + "。 after") == [(0, 30, 1.0)]
+    assert found(items[0][18:] + " cut " + items[0][:18]) == [(0, 30, 1.0)]
+    assert found("ก่อน" + items[1] + "หลัง") == [(1, 60, 1.0)]
+    assert found(items[3].upper()) == [(3, 16, 1.0)]
+    assert found(items[2]) == found(items[0][:7]) == found(items[1][:19]) == []
