@@ -25,6 +25,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[0-9@][A-Za-z0-9._%+@-]*")
 DIGIT = re.compile(r"[0-9]")
+NAME = re.compile(r"[A-Za-z0-9._%+-]++")
+GROUP = re.compile(r"[0-9]++")
+# Mailboxes of a role: elsewhere in a text their names are ordinary words.
+ROLES = {"abuse", "admin", "billing", "careers", "contact", "editor", "enquiries", "feedback", "hello", "hostmaster", "inquiries",
+         "marketing", "noreply", "office", "orders", "postmaster", "press", "privacy", "sales", "security", "service", "support",
+         "webmaster"}
 
 
 def luhn(digits: str) -> bool:
@@ -59,10 +65,64 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Tokens with a digit or an @ that touch no known span."""
+def outside(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans that touch none of ``taken``; both are sorted."""
+    k = 0
+    for start, end in spans:
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if k == len(taken) or taken[k][0] >= end:
+            yield start, end
+
+
+def bare_names(text: str, names: set[str]) -> Iterator[tuple[int, int]]:
+    """Where a mailbox name stands without an @ and a domain."""
+    for m in NAME.finditer(text) if names else ():
+        start, end = m.span()
+        if m[0].lower() not in names:
+            start, end = end - len(m[0].lstrip("._%+-")), start + len(m[0].rstrip("._%+-"))
+        if text[start:end].lower() in names and text[m.end():m.end() + 1] != "@" and (
+                text[m.start() - 1:m.start()] != "@" or text[max(m.start() - 2, 0)] not in MAILBOX):
+            yield start, end
+
+
+def grouped_numbers(text: str, numbers: dict[str, str], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Where the last eight digits of a number stand again, in any groups, with those before them that belong to it."""
+    groups = list(outside((m.span() for m in GROUP.finditer(text)), taken)) if numbers else []
+    first = 0
+    for i, (_, end) in enumerate(groups):
+        digits, start, full = "", -1, None
+        for k in range(i, first - 1, -1):
+            if k < i and not (groups[k + 1][0] - groups[k][1] <= 3 and not text[groups[k][1]:groups[k + 1][0]].strip(" ().-/")):
+                break
+            digits = text[slice(*groups[k])] + digits if len(digits) < 20 else ""
+            if full and not full.endswith(digits.lstrip("0") or "-"):
+                break
+            if full or len(digits) >= 8:
+                full = full or numbers.get(digits[-8:])
+                if not full:
+                    break
+                start = groups[k][0]
+        if full:
+            first = i + 1
+            yield start, end
+
+
+def repeats(text: str, known: list[Span]) -> list[tuple[int, int]]:
+    """Mailbox names of five characters or more, and phone and card numbers, that repeat a known item in another form."""
+    names = {text[s:e].partition("@")[0].lower() for kind, s, e in known if KINDS[kind] == "email"}
+    names = {n for n in names if len(n) >= 5} - ROLES
+    digits = [re.sub("[^0-9]", "", text[s:e]) for kind, s, e in known if KINDS[kind] in ("card", "phone")]
     taken = sorted((s, e) for _, s, e in known)
-    out, k, free = [], 0, 0
+    numbers = list(grouped_numbers(text, {d[-8:]: d for d in digits}, taken))
+    return sorted(numbers + list(outside(outside(bare_names(text, names), taken), numbers)))
+
+
+def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
+    """Repeats of known items, and tokens with a digit or an @, that touch no known span."""
+    again = repeats(text, known)
+    taken = sorted([(s, e) for _, s, e in known] + again)
+    out, k, free = again, 0, 0
     for m in TOKEN.finditer(text) if known or DIGIT.search(text) else ():
         start, end = free + len(text[free:m.start()].rstrip(MAILBOX)), m.end()
         free = end
@@ -89,35 +149,47 @@ def mention(token: str) -> str:
 
 @dataclass
 class Graph:
-    """The tokens of many texts; ``chain`` joins neighbours, ``skip`` a mention with the one before it."""
+    """The tokens of many texts; ``chain`` joins neighbours, ``skip`` a mention with the one before it.
+
+    ``unsure`` marks tokens without a pattern that repeat an item with one;
+    ``short`` are the features of every token as it looks when an item is
+    repeated in short: a mailbox without its domain, a number without its plus.
+    """
 
     tokens: list[tuple[int, int, int]]  # text, start, end
     features: np.ndarray
     labels: np.ndarray  # OTHER where no pattern matched
     chain: np.ndarray
     skip: np.ndarray
+    unsure: np.ndarray
+    short: np.ndarray
 
 
 def build_graph(texts: list[str]) -> Graph:
     """One component per text; the number of edges grows with the tokens, not with their pairs."""
-    tokens, features, labels, chain, skip = [], [], [], [], []
+    tokens, features, labels, chain, skip, unsure, short = [], [], [], [], [], [], []
     for k, text in enumerate(texts):
         known = base_spans(text)
         nodes = sorted([(s, e, kind) for kind, s, e in known] + [(s, e, OTHER) for s, e in candidates(text, known)])
         last: dict[str, int] = {}
+        items = {mention(text[s:e]) for _, s, e in known}
         for i, (start, end, kind) in enumerate(nodes, len(tokens)):
             word = text[start:end]
             features.append(describe(word))
+            short.append(describe(word.partition("@")[0].lstrip("+") or word) if kind != OTHER else features[-1])
             labels.append(kind)
             if tokens and tokens[-1][0] == k:
                 chain.append((i - 1, i))
-            if len(key := mention(word)) >= 5:
+            key = mention(word)
+            unsure.append(kind == OTHER and len(key) >= 5 and key in items)
+            if len(key) >= 5:
                 if key in last:
                     skip.append((last[key], i))
                 last[key] = i
             tokens.append((k, start, end))
     edges = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip)]
-    return Graph(tokens, np.array(features, float).reshape(-1, len(describe("0"))), np.array(labels, np.int64), *edges)
+    looks = [np.array(f, float).reshape(-1, len(describe("0"))) for f in (features, short)]
+    return Graph(tokens, looks[0], np.array(labels, np.int64), *edges, np.array(unsure, bool), looks[1])
 
 
 @dataclass
@@ -130,15 +202,22 @@ class Field:
 
 
 def fit_field(graph: Graph, steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Field:
-    """Maximum pseudo-likelihood: each token's label given its own features and its neighbours' labels."""
-    hot = np.eye(OTHER + 1)[graph.labels]
+    """Maximum pseudo-likelihood: each token's label given its own features and its neighbours' labels.
+
+    Tokens that repeat an item in another form have no label to learn from.
+    What they look like is learnt from the items instead: each also stands as
+    its own short form, joined to itself.
+    """
+    hot = np.eye(OTHER + 1)[graph.labels] * ~graph.unsure[:, None]
     sides = []
     for edges in (graph.chain, graph.skip):
         around = np.zeros_like(hot)
         np.add.at(around, edges[:, 0], hot[edges[:, 1]])
         np.add.at(around, edges[:, 1], hot[edges[:, 0]])
         sides.append(around)
-    x = np.hstack([graph.features, *sides])
+    item = graph.labels != OTHER
+    x = np.vstack([np.hstack([graph.features, *sides])[~graph.unsure], np.hstack([graph.short, sides[0], hot])[item]])
+    hot = np.vstack([hot[~graph.unsure], hot[item]])
     w, square = np.zeros((2, x.shape[1], OTHER + 1))
     for _ in range(steps if len(x) else 0):
         p = np.exp(x @ w - (x @ w).max(axis=1, keepdims=True))
@@ -206,7 +285,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Whatever matches a pattern is reported.  A random field over the tokens of
     a text then adds other mentions of the same items, such as a mailbox name
-    without its domain: tokens that repeat an item are joined to it across any
+    without its domain or a number in other groups: tokens that repeat an item are joined to it across any
     distance and take its label if their own look allows it.
 
     A null or empty text has no spans; null and repeated ids keep their rows.

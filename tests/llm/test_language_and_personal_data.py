@@ -64,6 +64,16 @@ def test_other_mentions_take_the_label():
     assert linked_spans([text, "row 12 is free"], field) == [[(KINDS.index("email"), start, start + 17)], []]
 
 
+def test_items_repeated_in_short():
+    # Made-up contact data, as above.
+    texts = [f"mail user{i}.x@mail.example.com or call +1 (555) 01{i % 10}-{1000 + i}, room {i}, item {i}b" for i in range(200)]
+    field = fit_field(build_graph(texts + ["jo.miller@mail.example.com, that is jo.miller, row 77"] * 50))
+    text = ("Write to jane.doe@mail.example.org, support@mail.example.org or +1 (555) 010-9999. " + "Nothing here. " * 20
+            + "Ask Jane.Doe. In room 12 555 010 9999 or (555) 010-9999 or 0555 0109999, our support has 555 010 9998.")
+    found = [(KINDS[k], text[s:e]) for k, s, e in sorted(linked_spans([text], field)[0], key=lambda x: x[1])]
+    assert found == [("email", "Jane.Doe"), ("phone", "555 010 9999"), ("phone", "555) 010-9999"), ("phone", "0555 0109999")]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, "", None), (None, "jo@mail.example.com", "y"), (2, "plain words", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
