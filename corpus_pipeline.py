@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from monthpanel.llm.batches import tokenizer_file
 from monthpanel.llm.decontamination import contaminated
-from monthpanel.llm.exact_dedup import exact_groups
+from monthpanel.llm.exact_dedup import exact_groups, fold_ascii_case
 from monthpanel.llm.language import fit_language_model, language_probability
 from monthpanel.llm.near_dedup import near_duplicates
 from monthpanel.llm.pieces import encode_pieces
@@ -33,22 +33,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(F.col("_known") >= LEAST_LANGUAGE).select(*docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id, or for a row without one a number from its text that is larger than usual ids."""
+    made = F.shiftrightunsigned(F.xxhash64(fold_ascii_case(F.col("text"))), 1).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("_key", F.coalesce("doc_id", made))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, the one with the smallest id."""
-    copies = exact_groups(docs, keep="smallest").where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of equal texts, the one with the smallest id; one without an id only if none has one."""
+    keyed = with_key(docs)
+    keyed = keyed.where("doc_id is not null").union(keyed.where("doc_id is null").dropDuplicates(["_key"]))
+    copies = exact_groups(keyed, "_key", keep="smallest").where("not kept").select("_key")
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_key(docs)
+    copies = near_duplicates(keyed, "_key").where("not kept").select("_key")
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    leaks = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_key(docs)
+    leaks = contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_key").select("_key").distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

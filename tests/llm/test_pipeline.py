@@ -38,3 +38,16 @@ def test_language_stage_drops_letter_noise_only(spark, sf001):
     unseen = docs.where(in_held_out_fold())
     model = fit_language_model(docs.where(~in_held_out_fold()), noise=True)
     assert unseen.where(language_probability(unseen, model) < corpus_pipeline.LEAST_LANGUAGE).count() == 0
+
+
+def test_rows_without_id(spark, sf001):
+    passage = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).where("text is not null").first().text
+    rng = random.Random(9)
+    one, two, three = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60)) for _ in range(3))
+    rows = [(5, one), (None, one), (None, two), (None, two.upper()), (None, two + " more"), (None, passage), (None, three)]
+    left = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = []
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks):
+        left = stage(spark, left, sf001).cache()
+        counts.append(left.count())
+    assert counts == [5, 4, 3] and {r.doc_id for r in left.where(left.text == one).collect()} == {5}
