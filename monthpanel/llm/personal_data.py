@@ -149,11 +149,14 @@ def mention(token: str) -> str:
 
 @dataclass
 class Graph:
-    """The tokens of many texts; ``chain`` joins neighbours, ``skip`` a mention with the one before it.
+    """The tokens of many texts; ``chain`` joins neighbours, ``skip`` the mentions of one item.
+
+    A mention without a pattern is joined to the first one that has one, so
+    its distance in the text does not matter; all others to the one before.
 
     ``unsure`` marks tokens without a pattern that repeat an item with one;
     ``short`` are the features of every token as it looks when an item is
-    repeated in short: a mailbox without its domain, a number without its plus.
+    repeated in short: a mailbox without its domain, a number as bare digits.
     """
 
     tokens: list[tuple[int, int, int]]  # text, start, end
@@ -171,22 +174,25 @@ def build_graph(texts: list[str]) -> Graph:
     for k, text in enumerate(texts):
         known = base_spans(text)
         nodes = sorted([(s, e, kind) for kind, s, e in known] + [(s, e, OTHER) for s, e in candidates(text, known)])
-        last: dict[str, int] = {}
+        mentions: dict[str, list[int]] = {}
         items = {mention(text[s:e]) for _, s, e in known}
         for i, (start, end, kind) in enumerate(nodes, len(tokens)):
             word = text[start:end]
             features.append(describe(word))
-            short.append(describe(word.partition("@")[0].lstrip("+") or word) if kind != OTHER else features[-1])
+            bare = word if kind in (KINDS.index("ip"), OTHER) else word.partition("@")[0] if "@" in word else re.sub("[^0-9]", "", word)
+            short.append(features[-1] if bare == word else describe(bare))
             labels.append(kind)
             if tokens and tokens[-1][0] == k:
                 chain.append((i - 1, i))
             key = mention(word)
             unsure.append(kind == OTHER and len(key) >= 5 and key in items)
             if len(key) >= 5:
-                if key in last:
-                    skip.append((last[key], i))
-                last[key] = i
+                mentions.setdefault(key, []).append(i)
             tokens.append((k, start, end))
+        for same in mentions.values():
+            sure = [i for i in same if labels[i] != OTHER]
+            skip += zip(sure or same, (sure or same)[1:])
+            skip += [(sure[0], i) for i in same if sure and labels[i] == OTHER]
     edges = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip)]
     looks = [np.array(f, float).reshape(-1, len(describe("0"))) for f in (features, short)]
     return Graph(tokens, looks[0], np.array(labels, np.int64), *edges, np.array(unsure, bool), looks[1])
@@ -206,7 +212,8 @@ def fit_field(graph: Graph, steps: int = 300, rate: float = 0.5, decay: float =
 
     Tokens that repeat an item in another form have no label to learn from.
     What they look like is learnt from the items instead: each also stands as
-    its own short form, joined to itself.
+    its own short form, joined to itself, among the neighbours of any token,
+    because a mention can stand anywhere.
     """
     hot = np.eye(OTHER + 1)[graph.labels] * ~graph.unsure[:, None]
     sides = []
@@ -216,7 +223,8 @@ def fit_field(graph: Graph, steps: int = 300, rate: float = 0.5, decay: float =
         np.add.at(around, edges[:, 1], hot[edges[:, 0]])
         sides.append(around)
     item = graph.labels != OTHER
-    x = np.vstack([np.hstack([graph.features, *sides])[~graph.unsure], np.hstack([graph.short, sides[0], hot])[item]])
+    anywhere = np.random.default_rng(4).permutation(sides[0])
+    x = np.vstack([np.hstack([graph.features, *sides])[~graph.unsure], np.hstack([graph.short, anywhere, hot])[item]])
     hot = np.vstack([hot[~graph.unsure], hot[item]])
     w, square = np.zeros((2, x.shape[1], OTHER + 1))
     for _ in range(steps if len(x) else 0):

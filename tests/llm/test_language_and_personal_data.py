@@ -74,6 +74,13 @@ def test_items_repeated_in_short():
     assert found == [("email", "Jane.Doe"), ("phone", "555 010 9999"), ("phone", "555) 010-9999"), ("phone", "0555 0109999")]
 
 
+def test_distance_does_not_matter():
+    # Made-up contact data, as above.
+    field = fit_field(build_graph([f"mail user{i}.x@mail.example.com, room {i}, item {i}b" for i in range(200)]))
+    text = "jane.doe@mail.example.org: " + "ask jane.doe in room 12, " * 60
+    assert len(linked_spans([text], field)[0]) == 60
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, "", None), (None, "jo@mail.example.com", "y"), (2, "plain words", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
