@@ -8,8 +8,10 @@ from monthpanel.llm.batches import tokenizer_file
 from monthpanel.llm.decontamination import contaminated
 from monthpanel.llm.exact_dedup import exact_groups
 from monthpanel.llm.language import identify_languages
+from monthpanel.llm.mixture import mix_report
 from monthpanel.llm.near_dedup import near_duplicates
 from monthpanel.llm.personal_data import personal_data_report
+from monthpanel.llm.phrases import collocations
 from monthpanel.llm.pieces import piece_report
 from monthpanel.llm.repeats import repeat_report
 from monthpanel.llm.secrets import secret_report
@@ -69,3 +71,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier document has."""
     return repeat_report(_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a training mix with weighted sources takes of every document."""
+    return mix_report(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two to four words in each language."""
+    return collocations(_table(spark, tables_dir, "documents"))
