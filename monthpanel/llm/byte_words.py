@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 FACTOR = 0x9E3779B97F4A7C15
 _powers = np.ones((2, 1), np.uint64)
 
