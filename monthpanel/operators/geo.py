@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from monthpanel.functions.calendar import (
     FIRST_FEATURE_MONTH, LAST_FEATURE_MONTH, month_end, month_index, month_index_of, report_month,
 )
+from monthpanel.operators.stats import exact_median
 from monthpanel.sources.schemas import GEO_LEVELS, TARGET_COLS
 
 HALF_YEAR = 6
@@ -297,3 +298,71 @@ def geo_feature_block(events: DataFrame, labels: DataFrame, sample: DataFrame) -
                 .drop(rates.report_next_end).drop("geohash_4"))
     spine = keys.select("client_id", report_month(F.col("fm")).alias("report_next_end"))
     return spine.join(features, ["client_id", "report_next_end"], "left")
+
+
+MAIN_CELL_STATS = {"cnt_mode": "freq", "nunique": "cnt_geo", "cnt": "sum_geo_trx", "prc_visit": "prc_use"}
+
+
+def top_cells_filled(profile: DataFrame) -> DataFrame:
+    """Each client's main cell of the half-year (``_ftime``) beside that of the month.
+
+    ``profile`` is a ``client_geo_profile`` of one level.  A client without a
+    visit in the month gets the median of the report month's other clients in
+    each statistic, but no cell.
+    """
+    keys = ["client_id", "report_next_end"]
+
+    def window(name: str, suffix: str, kind: str | None) -> DataFrame:
+        stats = [F.col(c).cast(kind) if kind else F.col(c) for c in MAIN_CELL_STATS]
+        return profile.where(F.col("time_window") == name).select(
+            *keys, F.col("mode_cell").alias(f"geohash_4{suffix}"),
+            *[c.alias(f"{n}{suffix}") for c, n in zip(stats, MAIN_CELL_STATS.values())])
+
+    month = window("month", "", "double")
+    names = list(MAIN_CELL_STATS.values())
+    long = month.select("report_next_end", F.explode(F.array(*[F.struct(F.lit(n).alias("stat"), F.col(n).alias("value"))
+                                                              for n in names])).alias("s")).select("report_next_end", "s.*")
+    medians = (exact_median(long, "value", ["report_next_end", "stat"]).groupBy("report_next_end")
+               .pivot("stat", names).agg(F.first("median"))
+               .select("report_next_end", *[F.col(n).alias(f"median_{n}") for n in names]))
+    # One row per report month.
+    joined = window("half_year", "_ftime", None).join(month, keys, "left").join(F.broadcast(medians), "report_next_end", "left")
+    return joined.select(*keys, "geohash_4_ftime", *[f"{n}_ftime" for n in names], "geohash_4",
+                         *[F.coalesce(n, f"median_{n}").alias(n) for n in names])
+
+
+def legacy_label_sums(labels: DataFrame, first_month: str = FIRST_FEATURE_MONTH, last_month: str = LAST_FEATURE_MONTH,
+                      targets: list[str] = TARGET_COLS) -> DataFrame:
+    """Per client, M and window: each target summed over label rows dated inside the window's legacy bounds."""
+    em, e = month_index(F.col("mon")), month_end(F.col("fm"))
+    spread = (labels.select("client_id", "mon", *targets, F.explode(F.sequence(em, em + HALF_YEAR)).alias("fm"))
+              .where(F.col("fm").between(month_index_of(first_month), month_index_of(last_month)) & (F.col("mon") <= e)))
+    names = F.array_compact(F.array(F.when(em == F.col("fm"), "month"),
+                                    F.when(F.col("mon") >= F.date_sub(F.add_months(e, -HALF_YEAR), 1), "half_year")))
+    return (spread.withColumn("time_window", F.explode(names)).groupBy("client_id", "fm", "time_window")
+            .agg(*[F.sum(F.col(c).cast("bigint")).alias(c) for c in targets]))
+
+
+def legacy_geo_features(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """The 58 location features of every client with a visit in the half-year, under the legacy window bounds.
+
+    A level without cells in a window counts 0; a month without any visit is null.
+    """
+    keys = ["client_id", "report_next_end"]
+    # Level 0 is one cell for the whole world: it tells a window without visits from one without cells.
+    windowed = legacy_windows(events.withColumn("geohash_0", F.lit(0)), (0, *GEO_LEVELS))
+    profile = client_geo_profile(windowed)
+    stats = {"cnt": "cnt", "sum_ids": "sum", "mode_cell": "mode", "nunique": "nunique", "cnt_mode": "cnt_mode", "prc_visit": "prc_visit"}
+
+    def at(window: str, level: int, stat: str) -> Column:
+        return F.max(F.when((F.col("time_window") == window) & (F.col("cell_level") == level), F.col(stat)))
+
+    columns = [at("month", 4, "mode_cell").alias("main_cell")]
+    for window, prefix in (("half_year", "ftime_geo_"), ("month", "")):
+        there = at(window, 0, "cnt").isNotNull()
+        columns += [F.when(there, F.coalesce(at(window, level, stat), F.lit(0))).alias(f"{prefix}{name}_geohash_{level}")
+                    for level in GEO_LEVELS for stat, name in stats.items()]
+    wide = profile.groupBy(*keys).agg(*columns)
+    rates = cell_label_rates(windowed, legacy_label_sums(labels)).withColumnsRenamed({"geohash_4": "cell", "report_next_end": "at"})
+    return (wide.join(rates, (F.col("main_cell") == F.col("cell")) & (F.col("report_next_end") == F.col("at")), "left")
+            .drop("main_cell", "cell", "at"))

@@ -161,3 +161,16 @@ def geo_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = build_training_sample(spark, tables_dir)
     out = geo.geo_feature_block(_events(spark, tables_dir), clean_all_labels(spark, tables_dir), sample)
     return materialise(spark, out, "geo_features", partition_by=["report_next_end"])
+
+
+def geo_features_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 58 location features under the legacy window bounds, written partitioned by report month."""
+    out = geo.legacy_geo_features(_events(spark, tables_dir), clean_all_labels(spark, tables_dir))
+    return materialise(spark, out, "geo_features_legacy", partition_by=["report_next_end"])
+
+
+def client_top_cells_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's main level-4 cell of the month and of the half-year, months without visits filled with medians."""
+    counts = geo.monthly_counts(_events(spark, tables_dir), levels=(4,), cluster_by_client=True)
+    profile = geo.client_geo_profile(geo.per_client_cell(geo.to_windows(counts)))
+    return geo.top_cells_filled(materialise(spark, profile, "main_cells"))

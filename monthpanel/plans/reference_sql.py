@@ -46,6 +46,24 @@ def _fragments() -> dict[str, str]:
     }
 
 
+def _legacy_geo_fragments() -> dict[str, str]:
+    windows = (("half", "ftime_geo_", "true"), ("month", "", "c.in_month"))
+    kinds = {"prc_visit": "DOUBLE"}
+    profile = [f"CASE WHEN {there} THEN coalesce({w}{lvl}.{stat}, 0)::{kinds.get(stat, 'BIGINT')} END AS {prefix}{stat}_geohash_{lvl}"
+               for w, prefix, there in windows for lvl in (4, 5, 6)
+               for stat in ("cnt", "sum", "mode", "nunique", "cnt_mode", "prc_visit")]
+    rates = []
+    for r, prefix in (("r_half", "pre_ftime_"), ("r_month", "pre_mon_")):
+        rates += [f"{r}.count_trx::BIGINT AS {prefix}count_trx", f"{r}.uniq_clients AS {prefix}uniq_clients",
+                  *[f"{r}.t{k}::BIGINT AS {prefix}cur_sum_target_{k}" for k in range(1, 5)],
+                  f"{r}.uniq_clients AS {prefix}cur_uniq_clients",
+                  *[f"{r}.t{k} / {r}.uniq_clients AS {prefix}cur_sum_target_{k}__by_clients" for k in range(1, 5)]]
+    joins = [f"LEFT JOIN profile {w}{lvl} ON {w}{lvl}.w = '{w}' AND {w}{lvl}.level = {lvl} AND {w}{lvl}.e = c.e "
+             f"AND {w}{lvl}.client_id = c.client_id" for w, _, _ in windows for lvl in (4, 5, 6)]
+    joins += [f"LEFT JOIN rates r_{w} ON r_{w}.w = '{w}' AND r_{w}.e = c.e AND r_{w}.cell = month4.mode" for w, _, _ in windows]
+    return {"legacy_profile": ",\n  ".join(profile), "legacy_rates": ",\n  ".join(rates), "legacy_joins": "\n".join(joins)}
+
+
 def _centroid_fragments() -> dict[str, str]:
     labels = [*TARGET_COLS, "is_target"]
     sep = ",\n  "
@@ -76,6 +94,6 @@ def reference_sql(name: str) -> str:
     body = (SQL_DIR / "_centroid_body.sql").read_text().strip()
     body = body.replace("{source}", "q" if name.startswith("sequence") else "d")
     text = text.replace("{centroid_body}", body)
-    for key, value in {**_fragments(), **_centroid_fragments()}.items():
+    for key, value in {**_fragments(), **_centroid_fragments(), **_legacy_geo_fragments()}.items():
         text = text.replace("{" + key + "}", value)
     return text

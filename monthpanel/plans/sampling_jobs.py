@@ -9,7 +9,8 @@ from monthpanel.operators import sampling
 from monthpanel.operators.labels import clean_labels
 from monthpanel.plans.common import labels_test, labels_train, materialise
 from monthpanel.session import fresh_output
-from monthpanel.sources.tables import read_table, write_parquet
+from monthpanel.sources.schemas import HOLDOUT_PAIRS, TARGET_COLS
+from monthpanel.sources.tables import read_keys_csv, read_table, write_parquet
 
 SEED = 53
 
@@ -97,3 +98,13 @@ def hard_negative_sample(spark: SparkSession, tables_dir: str, n_random: int = 3
         .select("client_id", F.col("mon").alias("report_next_end"), "type")
     held = holdouts.select("client_id", "report_next_end", F.col("split").alias("type"))
     return classes.unionByName(held)
+
+
+def training_labels_without_holdouts(spark: SparkSession, tables_dir: str, key_files: str | list[str]) -> DataFrame:
+    """Training labels of all clients that are in none of the frozen validation and test key files.
+
+    A client is held out with all its months, whatever date its key has.
+    """
+    held = read_keys_csv(spark, key_files, HOLDOUT_PAIRS).select("client_id").distinct()
+    return _train_keys(spark, tables_dir).join(held, "client_id", "left_anti").select(
+        "client_id", F.col("mon").alias("report_next_end"), *TARGET_COLS, "is_target")

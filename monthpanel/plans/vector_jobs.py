@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthpanel.operators import vectors as vec
+from monthpanel.operators.clusters import cluster_vectors
 from monthpanel.plans.common import clean_all_labels
 from monthpanel.sources.tables import read_table
 
@@ -104,3 +105,22 @@ def trajectory_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client and report month, the first dialog's scores on the month's principal axes."""
     return vec.group_pca(_dialogs(spark, tables_dir))
+
+
+def dialog_clusters(spark: SparkSession, tables_dir: str, k: int = 13) -> DataFrame:
+    """Every dialog with its cluster of similar dialogs, one per topic, and its distance to the cluster's centre."""
+    own = F.element_at("distances", F.col("cluster") + 1)
+    return cluster_vectors(_dialogs(spark, tables_dir), k=k).select(
+        "client_id", "event_time", "embedding", "cluster", own.alias("distance"))
+
+
+def labelled_dialog_clusters(spark: SparkSession, tables_dir: str, k: int = 13) -> DataFrame:
+    """Cluster and distances to all centres of the dialogs whose client has a label in the report month.
+
+    The clusters are those of all dialogs; labels only choose the rows.
+    """
+    labels = clean_all_labels(spark, tables_dir).select("client_id", F.col("mon").alias("report_next_end"))
+    found = vec.with_report_month(cluster_vectors(_dialogs(spark, tables_dir), k=k))
+    return found.join(labels, ["client_id", "report_next_end"], "left_semi").select(
+        "client_id", "report_next_end", "event_time", F.col("cluster").alias("dialog_cluster"),
+        F.col("distances").alias("dialog_distances"))

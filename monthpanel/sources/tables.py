@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,9 +43,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name), schema=SCHEMAS.get(name))
 
 
-def read_keys_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV key list with a declared schema."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+# Quotes are doubled inside quoted values and nothing is trimmed, so that every string comes back as it was;
+# an empty string is written as "" and a null as nothing at all.
+KEY_FILE = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_keys_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read headed comma-separated key files with a declared schema.
+
+    ``path`` names files or folders, whose subfolders are read too.  Values may
+    hold commas, quotes and line breaks.
+    """
+    # Spark puts this value in place of nothing and then takes it for null; no real value equals it.
+    null = uuid.uuid4().hex
+    return (spark.read.schema(schema).options(**KEY_FILE, nullValue=null, emptyValue="")
+            .options(multiLine="true", recursiveFileLookup="true", mode="FAILFAST").csv(path))
+
+
+def write_keys_csv(df: DataFrame, path: str) -> str:
+    """Write a key list that ``read_keys_csv`` reads back unchanged, as a single file: such lists are short."""
+    df.coalesce(1).write.options(**KEY_FILE, nullValue="", emptyValue='""').csv(path)
+    return path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -60,3 +81,16 @@ def write_csv(df: DataFrame, path: str, compression: str = "gzip", mode: str = "
     """Write a headed text table; Spark writes one part file per task."""
     df.write.mode(mode).option("header", "true").option("compression", compression).csv(path)
     return path
+
+
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` in ``buckets`` files by a hash of ``keys`` and return it as read from there.
+
+    Tables written with the same keys and number of buckets join on these keys
+    without moving a row.  The catalog entry that tells Spark about the buckets
+    lasts as long as the session's catalog; the files are found under ``path``.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).option("compression", "zstd").format("parquet").saveAsTable(name))
+    return df.sparkSession.table(name)
