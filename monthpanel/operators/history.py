@@ -235,13 +235,16 @@ def population_lags(spark: SparkSession, totals: DataFrame, lags: dict[str, int]
 
 def label_history_features(spark: SparkSession, labels: DataFrame,
                            first_month: str = FIRST_FEATURE_MONTH,
-                           last_month: str = LAST_FEATURE_MONTH) -> DataFrame:
+                           last_month: str = LAST_FEATURE_MONTH, clients: DataFrame | None = None) -> DataFrame:
     """The 96-column purchase-history table: 52 client features and 44 population lags.
 
+    With ``clients`` only these get rows; the population is still everybody.
+
     The population side has exactly one row per report month of the calendar,
     so broadcasting it is bounded by the calendar, not by the data.
     """
-    client = client_history(labels, first_month=first_month, last_month=last_month)
+    own = labels if clients is None else labels.join(clients, "client_id", "left_semi")
+    client = client_history(own, first_month=first_month, last_month=last_month)
     lags = population_lags(spark, population_month_totals(labels),
                            first_month=first_month, last_month=last_month)
     features = [c for c in client.columns if c not in ("client_id", "report_next_end")]

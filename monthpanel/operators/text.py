@@ -143,30 +143,24 @@ TOPIC_WINDOWS = {"month": ("dlg_", 1), "half_year": ("ftime_dlg_", 6)}
 def topic_features(dialogs: DataFrame, prototypes: DataFrame, spine: DataFrame) -> DataFrame:
     """Per sampled (client, R): sum, mean, min, max and sample std of prototype cosines per window.
 
-    Dialogs are scored once; the window explode, the restriction to sampled
-    keys (a semi-join) and one aggregation run in long form, and a single
-    pivot with the known prototype names gives the wide table at the end.
+    Dialogs are scored once.  The scores of a dialog stay one vector through the
+    window explode, the restriction to sampled keys (a semi-join) and the one
+    aggregation; columns are taken out of the vectors at the very end.
     """
     vecs = scoped_vectors(dialogs, first_month="2021-08")
     scored, names = similarity_scores(vecs.withColumnRenamed("vec", "embedding"), prototypes)
     windowed = explode_windows(scored.select("client_id", "em", "scores"),
                                {w: span for w, (_, span) in TOPIC_WINDOWS.items()})
     keys = spine.select("client_id", "fm").distinct()
-    prefix = F.create_map(*[x for w, (p, _) in TOPIC_WINDOWS.items() for x in (F.lit(w), F.lit(p))])
-    name_arr = F.array(*[F.lit(n) for n in names])
-    long = (windowed.join(keys, ["client_id", "fm"], "left_semi")
-            .select("client_id", "fm", "time_window", F.posexplode("scores").alias("_i", "_s"))
-            .groupBy("client_id", "fm", "time_window", "_i")
-            .agg(F.sum("_s").alias("sum"), F.avg("_s").alias("mean"), F.min("_s").alias("min"),
-                 F.max("_s").alias("max"), F.coalesce(F.stddev_samp("_s"), F.lit(0.0)).alias("std")))
-    stacked = long.select("client_id", "fm", "time_window", "_i", F.explode(F.array(*[
-        F.struct(F.lit(stat).alias("stat"), F.col(stat).alias("v")) for stat in TOPIC_STATS])).alias("_sv"))
-    column = F.concat(prefix[F.col("time_window")], F.col("_sv.stat"), F.lit("_"),
-                      F.element_at(name_arr, F.col("_i") + 1))
-    columns = [f"{p}{stat}_{n}" for p, _ in TOPIC_WINDOWS.values() for n in names for stat in TOPIC_STATS]
-    wide = (stacked.select("client_id", "fm", column.alias("_col"), F.col("_sv.v").alias("v"))
-            .groupBy("client_id", "fm").pivot("_col", columns).agg(F.first("v")))
-    return keys.join(wide, ["client_id", "fm"], "left") \
+    stats = (windowed.join(keys, ["client_id", "fm"], "left_semi").groupBy("client_id", "fm", "time_window")
+             .agg(Summarizer.metrics(*TOPIC_STATS).summary(array_to_vector("scores")).alias("s"))
+             .select("client_id", "fm", "time_window", F.struct(*[vector_to_array(F.col(f"s.{stat}")).alias(stat)
+                                                                 for stat in TOPIC_STATS]).alias("s")))
+    sides = stats.groupBy("client_id", "fm").agg(*[
+        F.first(F.when(F.col("time_window") == w, F.col("s")), ignorenulls=True).alias(w) for w in TOPIC_WINDOWS])
+    columns = [F.col(w)[stat][i].alias(f"{p}{stat}_{n}") for w, (p, _) in TOPIC_WINDOWS.items()
+               for i, n in enumerate(names) for stat in TOPIC_STATS]
+    return keys.join(sides, ["client_id", "fm"], "left") \
         .select("client_id", report_month(F.col("fm")).alias("report_next_end"), *columns)
 
 

@@ -176,17 +176,21 @@ def point_in_time_centroids(rows: DataFrame, vec_col: str, report_months: DataFr
                     F.transform(vector_to_array(F.col("_t")), lambda x: x / F.col("n_rows")).alias("centroid")))
 
 
-def dialog_centroid_block(dialogs: DataFrame, labels: DataFrame, vec_col: str = "embedding") -> DataFrame:
+def dialog_centroid_block(dialogs: DataFrame, labels: DataFrame, vec_col: str = "embedding",
+                          clients: DataFrame | None = None) -> DataFrame:
     """Per (client, R): mean cosine of the month's dialogs to buyer / non-buyer centroids
     fitted only on labelled dialogs of earlier report months.
 
     Scoring needs no label of its own, so clients to be scored get the block
-    too; fitting never sees R's month or later.
+    too; fitting never sees R's month or later.  With ``clients`` only their
+    dialogs are scored; the centroids are still those of everybody.
     """
     dialogs_r = with_report_month(dialogs).where(F.col(vec_col).isNotNull())
     fitted = label_rows(dialogs_r, labels, vec_col)
     cents = point_in_time_centroids(fitted, vec_col, dialogs_r)
     wide = wide_centroids(cents, by=["report_next_end"])
+    if clients is not None:
+        dialogs_r = dialogs_r.join(clients, "client_id", "left_semi")
     scored = centroid_features(dialogs_r, vec_col, wide, ["client_id", "report_next_end"], by=["report_next_end"])
     names = [f"cos_sim_{lab}_{tag}" for lab in CENTROID_LABELS for tag in ("good", "bad")]
     return scored.groupBy("client_id", "report_next_end").agg(
