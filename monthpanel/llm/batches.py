@@ -33,8 +33,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
                 yield ids[start:end], [t or "" for t in texts[start:end].to_pylist()]
 
 
-def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable, schema: str) -> DataFrame:
-    """Run ``work(texts) -> list of Arrow arrays`` over the texts; ``schema`` names those arrays' columns.
+def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable, schema: str, size: int = CHUNK_BYTES) -> DataFrame:
+    """Run ``work(texts) -> list of Arrow arrays`` over the texts, about ``size`` bytes at a time.
+
+    ``schema`` names the columns of those arrays.
 
     Every row gives one row, keyed by its id; other columns are not read.
     """
@@ -42,7 +44,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable, schem
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches):
+        for ids, texts in text_chunks(batches, size):
             yield pa.RecordBatch.from_arrays([ids, *work(texts)], names=["id", *names])
 
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, {schema}")

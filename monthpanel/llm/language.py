@@ -16,6 +16,7 @@ from monthpanel.llm.batches import text_chunks
 from monthpanel.llm.sampling import bounded_sample
 
 BUCKETS = 1 << 16
+PART = 1 << 16  # n-grams weighed at once
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
@@ -57,7 +58,10 @@ class LanguageModel:
 
     def probabilities(self, text: str) -> np.ndarray:
         """Calibrated probability of each language; the mean over all n-grams is the TF-IDF product."""
-        logits = self.weights[ngrams(text)].mean(axis=0, dtype=np.float64) + self.bias
+        found = ngrams(text)
+        # In parts, so that a very long text doesn't need a row of weights for all its n-grams at once.
+        total = sum(self.weights[found[i:i + PART]].sum(axis=0, dtype=np.float64) for i in range(0, len(found), PART))
+        logits = total / len(found) + self.bias
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
@@ -156,7 +160,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_pydict({
                 "language": m.languages, "bias": m.bias, "weights": [w.tobytes() for w in m.weights.T]})
 
-    one = bounded_sample(rows, "id", rows_per_language, "label").coalesce(1)
+    one = bounded_sample(rows, "id", rows_per_language, "label").repartition(1)  # only the sample moves
     learnt = one.mapInArrow(fit, "language string, bias double, weights binary").collect()
     weights = [np.frombuffer(bytes(r.weights), np.float32) for r in learnt]
     return LanguageModel([r.language for r in learnt], np.stack(weights, 1) if weights else np.zeros((BUCKETS, 0)),

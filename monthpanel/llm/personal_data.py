@@ -283,7 +283,7 @@ def fit_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         names = ["token", "chain", "skip"]
         yield pa.RecordBatch.from_pydict({"part": names, "weights": [getattr(field, n).ravel() for n in names]})
 
-    learnt = sample.coalesce(1).mapInArrow(fit, "part string, weights array<double>").collect()
+    learnt = sample.repartition(1).mapInArrow(fit, "part string, weights array<double>").collect()
     parts = {r.part: np.array(r.weights).reshape(-1, OTHER + 1) for r in learnt}
     return Field(**parts) if parts else fit_field(build_graph(["0"]))
 

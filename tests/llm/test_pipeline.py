@@ -51,3 +51,16 @@ def test_rows_without_id(spark, sf001):
         left = stage(spark, left, sf001).cache()
         counts.append(left.count())
     assert counts == [5, 4, 3] and {r.doc_id for r in left.where(left.text == one).collect()} == {5}
+
+
+def test_clashing_columns_long_texts_and_empty_tables(spark, sf001):
+    rng = random.Random(3)
+    long = " ".join(f"the word{rng.randrange(10 ** 5)} of" for _ in range(100_000))
+    rows = [(1, long, "en", "k1", 5.0, "r"), (2, long + " end", "en", "k2", 6.0, "r"), (3, None, None, None, None, None), (4, "with the of and", "en", "k4", 8.0, "r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, key string, known double, row string")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+        left = stage(spark, left, sf001).cache()
+        assert left.schema == docs.schema
+    assert sorted(left.collect()) == [rows[0], rows[3]]
