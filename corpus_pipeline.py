@@ -29,36 +29,45 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ``LEAST_LANGUAGE``.  Without any labelled document all with letters stay.
     """
     model = fit_language_model(docs, noise=True)
-    found = docs.withColumn("_known", language_probability(docs, model))
-    return found.where(F.col("_known") >= LEAST_LANGUAGE).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), language_probability(docs, model).alias("known"))
+    return found.where(F.col("known") >= LEAST_LANGUAGE).select("row.*")
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """Add ``_key``: the id, or for a row without one a number from its text that is larger than usual ids."""
+    """``row``, ``text`` and ``key``: the id, or for a row without one a number from its text that is larger than usual ids.
+
+    All columns of the input are in ``row``, so none of them can clash with a name used here.
+    """
     made = F.shiftrightunsigned(F.xxhash64(fold_ascii_case(F.col("text"))), 1).bitwiseOR(F.lit(1 << 62))
-    return docs.withColumn("_key", F.coalesce("doc_id", made))
+    return docs.select(F.struct(*docs.columns).alias("row"), "text", F.coalesce("doc_id", made).alias("key"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, the one with the smallest id; one without an id only if none has one."""
+    """Keep one document of each group of equal texts, the one with the smallest id; one without an id only if none has one.
+
+    Null and empty texts are equal.
+    """
     keyed = with_key(docs)
-    keyed = keyed.where("doc_id is not null").union(keyed.where("doc_id is null").dropDuplicates(["_key"]))
-    copies = exact_groups(keyed, "_key", keep="smallest").where("not kept").select("_key")
-    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
+    keyed = keyed.where("row.doc_id is not null").union(keyed.where("row.doc_id is null").dropDuplicates(["key"]))
+    copies = exact_groups(keyed, "key", keep="smallest").where("not kept").select("key")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
+    """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more.
+
+    The smallest id stays.  Texts without words are copies of nothing.
+    """
     keyed = with_key(docs)
-    copies = near_duplicates(keyed, "_key").where("not kept").select("_key")
-    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
+    copies = near_duplicates(keyed, "key").where("not kept").select("key")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain passages of the benchmark."""
+    """Drop documents that contain passages of the benchmark; null and empty texts contain none."""
     keyed = with_key(docs)
-    leaks = contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_key").select("_key").distinct()
-    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
+    leaks = contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key").select("key").distinct()
+    return keyed.join(leaks, "key", "left_anti").select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
