@@ -133,15 +133,23 @@ def legacy_windows(events: DataFrame, levels: tuple[int, ...] = GEO_LEVELS,
             .agg(F.sum("visits").alias("n")))
 
 
-def client_cell_shares(monthly: DataFrame) -> DataFrame:
-    """Per client, R, level and visited cell: visits, cells visited, all visits and the share."""
-    part = Window.partitionBy("client_id", "em", "cell_level")
-    return monthly.select(
+def client_cell_shares(monthly: DataFrame, spread: int = 16) -> DataFrame:
+    """Per client, R, level and visited cell: visits, cells visited, all visits and the share.
+
+    A client's cells are dealt to ``spread`` keys.  Totals form within these,
+    are added up over at most ``spread`` rows, and return to the cells by the
+    same keys, so a client with very many cells is never in one task.
+    """
+    keys = ["client_id", "em", "cell_level"]
+    dealt = monthly.withColumn("_part", F.pmod(F.xxhash64("cell_id"), F.lit(spread)))
+    parts = dealt.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("cells"), F.sum("visits").alias("all"))
+    whole = Window.partitionBy(*keys)
+    totals = parts.select(*keys, "_part", F.sum("cells").over(whole).alias("cnt_geo"),
+                          F.sum("all").over(whole).cast("bigint").alias("sum_geo_trx"))
+    return dealt.join(totals, [*keys, "_part"]).select(
         "client_id", report_month(F.col("em")).alias("report_next_end"), "cell_level", "cell_id",
-        F.col("visits").cast("bigint").alias("freq"),
-        F.count(F.lit(1)).over(part).alias("cnt_geo"),
-        F.sum("visits").over(part).cast("bigint").alias("sum_geo_trx"),
-    ).withColumn("prc_use", F.col("freq") / F.col("sum_geo_trx"))
+        F.col("visits").cast("bigint").alias("freq"), "cnt_geo", "sum_geo_trx",
+        (F.col("visits") / F.col("sum_geo_trx")).alias("prc_use"))
 
 
 def top_cells(shares: DataFrame, k: int = 1) -> DataFrame:

@@ -348,25 +348,30 @@ def _pair_tile_extremes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
                             "dmin": [o[0] for o in out], "dmax": [o[1] for o in out]})
 
 
-def _pairwise_extremes(vecs: DataFrame, block: int = 128) -> DataFrame:
+def _pairwise_extremes(vecs: DataFrame, block: int = 128, spread: int = 16) -> DataFrame:
     """Min and max distance over pairs of distinct vectors, per client and window.
 
     Vectors are cut into blocks of about ``block`` per (client, month); every
     pair of blocks of a client is one tile whose distances NumPy computes at
-    once.  Tiles are rows of a self-join of blocks, so the quadratic work is
-    spread over all tasks, and each task holds two blocks at a time.  A tile
+    once.  Tiles are rows of a self-join of blocks.  A client's first blocks are
+    dealt to up to ``spread`` join keys and its second ones sent to each of them,
+    so that the quadratic work of a busy client lies in several tasks; each task
+    holds two blocks at a time.  A tile
     of months (a, b) counts for the month window when a = b and for every
     expanding window from the later month on.
     """
-    sizes = vecs.groupBy("client_id", "em").agg(F.count(F.lit(1)).alias("_cnt"))
-    nsub = F.ceil(F.col("_cnt") / F.lit(block)).cast("long")
+    nsub = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("long")
+    sizes = vecs.groupBy("client_id", "em").agg(nsub.alias("_nsub"))
+    lanes = F.least(F.sum("_nsub").over(Window.partitionBy("client_id")), F.lit(spread))
+    sizes = sizes.withColumn("_lanes", lanes)  # a window over one row per month
     blocks = (vecs.join(sizes, ["client_id", "em"])
-              .withColumn("sub", F.pmod(F.xxhash64("event_time", "vec"), nsub))
-              .groupBy("client_id", "em", "sub").agg(F.collect_list("vec").alias("vs")))
-    a = blocks.select("client_id", F.col("em").alias("em_a"), F.col("sub").alias("sub_a"), F.col("vs").alias("_va"))
+              .withColumn("sub", F.pmod(F.xxhash64("event_time", "vec"), F.col("_nsub")))
+              .groupBy("client_id", "em", "sub", "_lanes").agg(F.collect_list("vec").alias("vs")))
+    a = blocks.select("client_id", F.col("em").alias("em_a"), F.col("sub").alias("sub_a"), F.col("vs").alias("_va"),
+                      F.pmod(F.xxhash64("em", "sub"), F.col("_lanes")).alias("_lane_a"))
     b = blocks.select(F.col("client_id").alias("_cb"), F.col("em").alias("em_b"), F.col("sub").alias("sub_b"),
-                      F.col("vs").alias("_vb"))
-    tiles = a.join(b, (a.client_id == b._cb) & ((a.em_a < b.em_b) | ((a.em_a == b.em_b) & (a.sub_a <= b.sub_b))))
+                      F.col("vs").alias("_vb"), F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)).alias("_lane_b"))
+    tiles = a.join(b, (a.client_id == b._cb) & (a._lane_a == b._lane_b) & ((a.em_a < b.em_b) | ((a.em_a == b.em_b) & (a.sub_a <= b.sub_b))))
     tiles = tiles.select("client_id", "em_a", "em_b", "_va", "_vb",
                          ((F.col("em_a") == F.col("em_b")) & (F.col("sub_a") == F.col("sub_b"))).alias("_same"))
     extremes = tiles.mapInPandas(_pair_tile_extremes,
@@ -406,172 +411,71 @@ def _signed_axes(vt: np.ndarray) -> np.ndarray:
     return vt * signs[:, None]
 
 
-def pca_scores(x: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """``first``'s centred coordinates on the principal axes of the rows of ``x`` (n x d)."""
-    n, d = x.shape
-    mean = x.mean(axis=0)
-    _, s, vt = np.linalg.svd(x - mean, full_matrices=False)
-    scores = _signed_axes(vt) @ (first - mean)
-    tol = (s.max() if len(s) else 0.0) * max(n, d) * np.finfo(np.float64).eps
-    scores[s <= tol] = 0.0
-    return scores[:min(n, d)]
-
-
-def _pca_from_moments(n: int, total: np.ndarray, xtx: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The same scores from streamed moments, for a group with more rows than dimensions."""
-    mean = total / n
-    cov = xtx - n * np.outer(mean, mean)
-    w, v = np.linalg.eigh((cov + cov.T) / 2)
-    order = np.argsort(w)[::-1]
-    s = np.sqrt(np.clip(w[order], 0.0, None))
-    scores = _signed_axes(v[:, order].T) @ (first - mean)
-    tol = (s.max() if len(s) else 0.0) * max(n, len(mean)) * np.finfo(np.float64).eps * 10
-    scores[s <= tol] = 0.0
+def _factor(x: np.ndarray) -> np.ndarray:
+    """The triangular factor of the rows of ``x`` with a 1 in front of each.
+
+    It has at most d + 1 rows, and factors of several sets of rows, put on top of
+    each other, have the same factor as all their rows together.
+    """
+    return np.linalg.qr(np.column_stack([np.ones(len(x)), x]), mode="r")
+
+
+def pca_scores(factor: np.ndarray, n: int, first: np.ndarray) -> np.ndarray:
+    """``first``'s centred coordinates on the principal axes of the ``n`` rows that ``factor`` stands for.
+
+    The factor's first row holds the mean, and the rest is a factor of the
+    centred rows: it has their axes and singular values.
+    """
+    d = len(first)
+    mean = factor[0, 1:] / factor[0, 0]
+    _, s, vt = np.linalg.svd(factor[1:, 1:], full_matrices=False)
+    scores = np.zeros(min(n, d))
+    real = s > (s.max() if len(s) else 0.0) * max(n, d) * np.finfo(np.float64).eps
+    scores[:len(s)][real] = (_signed_axes(vt) @ (first - mean))[real]
     return scores
 
 
-def _earliest(times: np.ndarray, x: np.ndarray) -> tuple:
-    """(time, vector) of the first row by time, then by the vector element by element."""
-    t0 = times.min()
-    cand = np.flatnonzero(times == t0)
-    best = min(cand, key=lambda i: tuple(x[i].tolist()))
-    return (t0, tuple(x[best].tolist())), x[best]
-
-
-class _Moments:
-    """Rows of a group, kept raw while there are at most d of them, else as (n, sum, X'X)."""
-
-    def __init__(self):
-        self.rows: list[np.ndarray] = []
-        self.n, self.total, self.xtx = 0, None, None
-        self.first_key, self.first = None, None
-
-    def offer_first(self, key: tuple, vec: np.ndarray) -> None:
-        if self.first_key is None or key < self.first_key:
-            self.first_key, self.first = key, vec
-
-    def _to_moments(self) -> None:
-        if self.xtx is None:
-            m = np.concatenate(self.rows) if self.rows else None
-            d = m.shape[1] if m is not None else 0
-            self.total = m.sum(axis=0) if m is not None else np.zeros(d)
-            self.xtx = m.T @ m if m is not None else np.zeros((d, d))
-            self.rows = []
-
-    def add_rows(self, x: np.ndarray) -> None:
-        self.n += len(x)
-        if self.xtx is None:
-            self.rows.append(x)
-            if self.n > x.shape[1]:
-                self._to_moments()
-        else:
-            self.total += x.sum(axis=0)
-            self.xtx += x.T @ x
-
-    def add_moments(self, n: int, total: np.ndarray, xtx: np.ndarray) -> None:
-        if self.xtx is None:
-            if self.rows:
-                self._to_moments()
-            else:
-                self.total, self.xtx = np.zeros_like(total), np.zeros_like(xtx)
-        self.n += n
-        self.total += total
-        self.xtx += xtx
-
-    def scores(self) -> np.ndarray:
-        if self.xtx is None:
-            return pca_scores(np.concatenate(self.rows), self.first)
-        return _pca_from_moments(self.n, self.total, self.xtx, self.first)
-
-
-PCA_PARTIAL = ("client_id string, fm int, n long, first_time timestamp_ntz, first_vec array<double>, "
-               "rows array<array<double>>, total array<double>, xtx array<double>")
+PCA_PARTIAL = "client_id string, fm int, n long, first struct<event_time:timestamp_ntz,vec:array<double>>, factor array<double>"
+PCA_OUT = "client_id string, fm int, n_vectors long, scores array<double>"
 
 
 def _pca_partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One salt of one group: its rows (at most d of them) or its moments, and its first row."""
-    acc, key = _Moments(), None
+    """One factor and the first row for each group in a batch."""
     for batch in batches:
-        if batch.empty:
-            continue
-        if key is None:
-            key = (batch["client_id"].iloc[0], int(batch["fm"].iloc[0]))
-        x = np.stack(batch["vec"].to_numpy()).astype(np.float64)
-        k, cand = _earliest(batch["event_time"].to_numpy(), x)
-        acc.offer_first(k, cand)
-        acc.add_rows(x)
-    if key is None:
-        return
-    raw = acc.xtx is None
-    yield pd.DataFrame({
-        "client_id": [key[0]], "fm": [key[1]], "n": [acc.n], "first_time": [acc.first_key[0]],
-        "first_vec": [acc.first.tolist()],
-        "rows": [np.concatenate(acc.rows).tolist() if raw else None],
-        "total": [None if raw else acc.total.tolist()],
-        "xtx": [None if raw else acc.xtx.ravel().tolist()]})
+        out = []
+        for (client, fm), rows in batch.groupby(["client_id", "fm"], sort=False):
+            x = np.stack(rows["vec"].to_numpy())
+            times = rows["event_time"].to_numpy()
+            earliest = min(x[times == times.min()].tolist())
+            out.append((client, fm, len(x), {"event_time": rows["event_time"].min(), "vec": earliest}, _factor(x).ravel()))
+        yield pd.DataFrame(out, columns=["client_id", "fm", "n", "first", "factor"])
 
 
 def _pca_merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All salts of one group: rows and moments merged, then the scores of the first row."""
-    acc, key = _Moments(), None
-    for batch in batches:
-        for r in batch.itertuples(index=False):
-            if key is None:
-                key = (r.client_id, int(r.fm))
-            first = np.asarray(r.first_vec, dtype=np.float64)
-            acc.offer_first((r.first_time, tuple(first.tolist())), first)
-            if r.xtx is None:
-                acc.add_rows(np.stack(r.rows).astype(np.float64))
-            else:
-                total = np.asarray(r.total, dtype=np.float64)
-                acc.add_moments(int(r.n), total, np.asarray(r.xtx, dtype=np.float64).reshape(len(total), -1))
-    if key is None:
-        return
-    yield pd.DataFrame({"client_id": [key[0]], "fm": [key[1]], "n_vectors": [acc.n],
-                        "scores": [acc.scores().tolist()]})
-
-
-def _pca_whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A whole group in one task: rows (or moments beyond d rows) and the first row's scores."""
-    acc, key = _Moments(), None
+    """All factors of one group merged one after the other, then the scores of its first row."""
+    n, first, factor, key = 0, None, None, None
     for batch in batches:
-        if batch.empty:
-            continue
-        if key is None:
-            key = (batch["client_id"].iloc[0], int(batch["fm"].iloc[0]))
-        x = np.stack(batch["vec"].to_numpy()).astype(np.float64)
-        k, cand = _earliest(batch["event_time"].to_numpy(), x)
-        acc.offer_first(k, cand)
-        acc.add_rows(x)
-    if key is None:
-        return
-    yield pd.DataFrame({"client_id": [key[0]], "fm": [key[1]], "n_vectors": [acc.n],
-                        "scores": [acc.scores().tolist()]})
-
-
-PCA_OUT = "client_id string, fm int, n_vectors long, scores array<double>"
-
-
-def group_pca(dialogs: DataFrame, vec_col: str = "embedding", salts: int = 16,
-              hot_rows: int = 4096) -> DataFrame:
+        for row in batch.itertuples(index=False):
+            key = (row.client_id, row.fm)
+            candidate = (row.first["event_time"], list(row.first["vec"]))
+            first = candidate if first is None else min(first, candidate)
+            part = np.asarray(row.factor).reshape(-1, len(candidate[1]) + 1)
+            factor = part if factor is None else np.linalg.qr(np.concatenate([factor, part]), mode="r")
+            n += row.n
+    if key is not None:
+        yield pd.DataFrame([(*key, n, pca_scores(factor, n, np.array(first[1])))], columns=["client_id", "fm", "n_vectors", "scores"])
+
+
+def group_pca(dialogs: DataFrame, vec_col: str = "embedding") -> DataFrame:
     """Per client and report month: the first dialog's scores on the month's principal axes.
 
-    Every task keeps at most d rows or a d x d accumulator.  Groups with more
-    than ``hot_rows`` rows (found by a count; the list of such keys is small
-    and AQE broadcasts it when it is) are spread over ``salts`` tasks by a
-    row hash: each salt keeps its rows or streams them into (n, sum, X'X),
-    and a second pass merges a group's salts and solves the PCA.  All other
-    groups are solved in one grouped pass.
+    Each Arrow batch turns its rows of a group into a triangular factor of at
+    most d + 1 rows, and factors merge exactly.  So a group of any size takes the
+    same way, most of its work is done where its rows lie, and no task holds
+    more than two factors of it.
     """
-    keys = ["client_id", "fm"]
     vecs = scoped_vectors(dialogs, vec_col, distinct=True) \
-        .select("client_id", F.col("em").alias("fm"), "event_time", F.col("vec").cast("array<double>").alias("vec"))
-    hot = vecs.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
-    cold = vecs.join(hot, keys, "left_anti").groupBy(*keys).applyInPandas(_pca_whole, PCA_OUT)
-    salted = (vecs.join(hot, keys, "left_semi")
-              .withColumn("_salt", F.pmod(F.xxhash64("event_time", "vec"), F.lit(salts)))
-              .repartition(*keys, "_salt"))
-    partials = salted.groupBy(*keys, "_salt").applyInPandas(_pca_partial, PCA_PARTIAL)
-    merged = partials.groupBy(*keys).applyInPandas(_pca_merge, PCA_OUT)
-    return cold.unionByName(merged) \
+        .select("client_id", F.col("em").cast("int").alias("fm"), "event_time", F.col("vec").cast("array<double>").alias("vec"))
+    partials = vecs.mapInPandas(_pca_partial, PCA_PARTIAL)
+    return partials.groupBy("client_id", "fm").applyInPandas(_pca_merge, PCA_OUT) \
         .select("client_id", report_month(F.col("fm")).alias("report_next_end"), "n_vectors", "scores")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthpanel.functions.calendar import month_index, report_month
@@ -136,24 +136,22 @@ def visit_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
 def monthly_geo_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cell label stats, client cell shares and top cells per level as nine headed CSV tables.
 
-    Returns one row per written table with its row count, read back from the files.
+    The visits are read once, for the monthly counts that all tables come from.
+    Returns each table's name, level, folder and number of rows, as counted while it was written.
     """
-    monthly = _month_counts(spark, tables_dir)
-    stats = geo.cell_label_stats(monthly, clean_labels(labels_train(spark, tables_dir)))
-    shares = geo.client_cell_shares(monthly)
-    tops = geo.top_cells(shares).drop("rank")
+    monthly = materialise(spark, _month_counts(spark, tables_dir), "monthly_cell_counts", partition_by=["cell_level"])
+    labels = clean_labels(labels_train(spark, tables_dir))
     base = fresh_output(spark, "monthly_geo_tables")
     written = []
-    for name, table in (("cell_stats", stats), ("client_shares", shares), ("top_cells", tops)):
-        for lvl in GEO_LEVELS:
-            path = write_csv(table.where(F.col("cell_level") == lvl).drop("cell_level"), f"{base}/{name}_{lvl}")
-            written.append(spark.read.option("header", "true").csv(path)
-                           .agg(F.count(F.lit(1)).alias("rows"))
-                           .select(F.lit(name).alias("table"), F.lit(lvl).alias("cell_level"), "rows"))
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
+    for level in GEO_LEVELS:
+        counts = monthly.where(F.col("cell_level") == level)
+        shares = geo.client_cell_shares(counts)
+        for name, table in (("cell_stats", geo.cell_label_stats(counts, labels)), ("client_shares", shares),
+                            ("top_cells", geo.top_cells(shares).drop("rank"))):
+            seen = Observation()
+            path = write_csv(table.drop("cell_level").observe(seen, F.count(F.lit(1)).alias("rows")), f"{base}/{name}_{level}")
+            written.append((name, level, path, seen.get["rows"]))
+    return spark.createDataFrame(written, "table string, cell_level int, path string, rows long")
 
 
 def geo_features(spark: SparkSession, tables_dir: str) -> DataFrame:

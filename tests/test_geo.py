@@ -86,9 +86,25 @@ def test_geo_features_shape(spark, sf0001):
     assert out.select("client_id", "report_next_end").distinct().count() == out.count()
 
 
-def test_monthly_geo_tables_writes_nine(spark, sf0001):
-    out = geo_jobs.monthly_geo_tables(spark, sf0001).collect()
-    assert len(out) == 9 and all(r["rows"] > 0 for r in out)
+def test_monthly_geo_tables_hold_the_rows_of_their_queries(spark, sf0001):
+    out = {(r["table"], r["cell_level"]): r for r in geo_jobs.monthly_geo_tables(spark, sf0001).collect()}
+    assert len(out) == 9
+    shares = geo_jobs.client_cell_shares(spark, sf0001).collect()
+    stats = geo_jobs.cell_label_stats(spark, sf0001).collect()
+    for level in (4, 5, 6):
+        files = {name: spark.read.option("header", "true").csv(out[name, level]["path"]).collect()
+                 for name in ("client_shares", "cell_stats", "top_cells")}
+        assert all(len(rows) == out[name, level]["rows"] > 0 for name, rows in files.items())
+        mine = [r for r in shares if r["cell_level"] == level]
+        assert sorted((r["client_id"], r["report_next_end"], int(r["cell_id"]), int(r["freq"]), int(r["sum_geo_trx"])) for r in files["client_shares"]) == \
+            sorted((r["client_id"], str(r["report_next_end"]), r["cell_id"], r["freq"], r["sum_geo_trx"]) for r in mine)
+        assert sorted((int(r["cell_id"]), r["report_next_end"], int(r["uniq_clients"])) for r in files["cell_stats"]) == \
+            sorted((r["cell_id"], str(r["report_next_end"]), r["uniq_clients"]) for r in stats if r["cell_level"] == level)
+        best = {}
+        for r in mine:
+            key = (r["client_id"], str(r["report_next_end"]))
+            best[key] = min(best.get(key, (0, 0)), (-r["freq"], r["cell_id"]))
+        assert {(r["client_id"], r["report_next_end"]): (-int(r["freq"]), int(r["cell_id"])) for r in files["top_cells"]} == best
 
 
 def test_approx_source_sizes_within_five_percent(spark, data_root):

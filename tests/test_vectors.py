@@ -88,13 +88,23 @@ def test_pca_example_and_law(spark):
     assert r["scores"] == pytest.approx([-5.0, 0.0], abs=1e-9)
 
 
-def test_pca_streamed_moments_equal_svd():
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(40, 6))
-    first = x[0]
-    direct = vec.pca_scores(x, first)
-    moments = vec._pca_from_moments(len(x), x.sum(axis=0), x.T @ x, first)
-    assert moments == pytest.approx(direct, abs=1e-9)
+def _svd_scores(x, first):
+    """The first row's coordinates on the axes of a plain SVD, each axis with its largest entry positive."""
+    mean = x.mean(axis=0)
+    _, s, vt = np.linalg.svd(x - mean, full_matrices=False)
+    scores = [0.0 if size <= 1e-12 * s.max() else (axis if axis[np.argmax(np.abs(axis))] > 0 else -axis) @ (first - mean)
+              for size, axis in zip(s, vt)]
+    return scores[:min(x.shape)]
+
+
+@pytest.mark.parametrize("n, d", [(1, 4), (3, 6), (6, 6), (7, 6), (200, 6)])
+def test_factors_of_parts_merge_to_the_whole(n, d):
+    x = np.random.default_rng(n).normal(size=(n, d)) + 50
+    parts = [vec._factor(part) for part in np.array_split(x, 3) if len(part)]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = np.linalg.qr(np.concatenate([merged, part]), mode="r")
+    assert vec.pca_scores(merged, n, x[0]) == pytest.approx(_svd_scores(x, x[0]), abs=1e-9)
 
 
 def test_pca_law_on_real_dialogs(spark, data_root):
@@ -128,18 +138,18 @@ def test_point_in_time_uses_only_earlier_months(spark, data_root):
         assert min(abs(r["cos_sim_target_1_bad"] - x) for x in cands) < 1e-9
 
 
-def test_salted_pca_matches_numpy_on_a_large_group(spark):
+def test_pca_matches_numpy_on_large_and_small_groups(spark):
     rng = np.random.default_rng(7)
     t = dt.datetime(2022, 3, 1)
     big = rng.normal(size=(60, 3)) * [3.0, 1.0, 0.2]
     rows = [("big", t + dt.timedelta(minutes=i), [float(v) for v in x]) for i, x in enumerate(big)]
     rows += [("small", t, [1.0, 2.0, 3.0]), ("small", t + dt.timedelta(hours=1), [2.0, 2.0, 5.0])]
-    got = {r["client_id"]: r for r in vec.group_pca(_dialogs(spark, rows), salts=4, hot_rows=10).collect()}
+    got = {r["client_id"]: r for r in vec.group_pca(_dialogs(spark, rows).repartition(7)).collect()}
     assert got["big"]["n_vectors"] == 60
-    want = vec.pca_scores(big, big[0])
+    want = _svd_scores(big, big[0])
     assert got["big"]["scores"] == pytest.approx(list(want), abs=1e-8)
     small = np.array([[1.0, 2.0, 3.0], [2.0, 2.0, 5.0]])
-    assert got["small"]["scores"] == pytest.approx(list(vec.pca_scores(small, small[0])), abs=1e-9)
+    assert got["small"]["scores"] == pytest.approx(list(_svd_scores(small, small[0])), abs=1e-9)
 
 
 def test_dialog_centroid_block_scores_unlabelled_months_without_look_ahead(spark, data_root):
