@@ -66,6 +66,11 @@ TOPIC_EXAMPLES = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+TEXT_VECTORS = T.StructType([
+    T.StructField("text", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "train_targets": LABELS,
     "test_targets": LABELS,
@@ -77,4 +82,5 @@ SCHEMAS = {
     "trx_sequence_vectors": SEQUENCE_VECTORS,
     "geo_sequence_vectors": SEQUENCE_VECTORS,
     "topic_examples": TOPIC_EXAMPLES,
+    "text_vectors": TEXT_VECTORS,
 }

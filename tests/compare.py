@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["train_targets", "test_targets", "holdout_pairs", "bank_trx", "price_index", "geo_events",
-          "dialogs", "trx_sequence_vectors", "geo_sequence_vectors", "topic_examples"]
+          "dialogs", "trx_sequence_vectors", "geo_sequence_vectors", "topic_examples", "text_vectors"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
