@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -92,13 +92,13 @@ class Normalizer:
 
 
 class PieceEncoder(dict):
-    """segment -> piece ids, filled on first use and emptied when it holds ``limit`` segments.
+    """segment -> piece ids as packed integers, filled on first use and emptied when it holds ``limit`` bytes.
 
     No piece of the vocabulary has a space after another character, so no merge
     crosses from one word into the next and words can be encoded one by one.
     """
 
-    def __init__(self, model: bytes, limit: int = 250_000):
+    def __init__(self, model: bytes, limit: int = 24 << 20):
         proto = model_pb2.ModelProto.FromString(model)
         if not proto.trainer_spec.byte_fallback or any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces):
             raise ValueError("the model must fall back to bytes and have spaces only at the start of pieces")
@@ -110,18 +110,22 @@ class PieceEncoder(dict):
         proto.normalizer_spec.escape_whitespaces = False
         self.merger = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.segments = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.limit = limit
+        self.limit, self.held = limit, 0
 
-    def __missing__(self, segment: str) -> list[int]:
-        if len(self) >= self.limit:
+    def __missing__(self, segment: str) -> bytes:
+        ids = np.array(self.merger.encode(segment), np.int32).tobytes()
+        self.held += getsizeof(segment) + getsizeof(ids)
+        if self.held > self.limit:
             self.clear()
-        self[segment] = ids = self.merger.encode(segment)
+            self.held = 0
+        else:
+            self[segment] = ids
         return ids
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids with the first and the end byte of each piece in ``text``."""
         normal, start, end = self.normalize(text)
-        ids = np.fromiter(chain.from_iterable(map(self.__getitem__, self.segments.findall(normal))), np.int32)
+        ids = np.frombuffer(b"".join(map(self.__getitem__, self.segments.findall(normal))), np.int32)
         stop = np.cumsum(self.width[ids])
         return ids, start[stop - self.width[ids]], end[stop - 1]
 

@@ -76,3 +76,14 @@ def test_whole_documents(spark, sf0001):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
     for r in encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).collect():
         assert r.ids == library.encode(texts[r.doc_id]) and r.decoded == library.decode(r.ids)
+
+
+def test_piece_cache_is_bounded_in_bytes():
+    """Long words without a repeat, made up for the test, are encoded but don't pile up."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        encoder = PieceEncoder(f.read(), limit=20_000)
+    words = [f"{i:x}" * 500 for i in range(1, 60)]
+    for word in [*words, *words, "short", "short"]:
+        ids, _, _ = encoder.encode(word)
+        assert encoder.decoder.decode(ids.tolist()) == word
+        assert encoder.held <= 20_000
