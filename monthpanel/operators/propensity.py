@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthpanel.functions.calendar import month_index
+from monthpanel.session import fresh_output
 from monthpanel.sources.schemas import TARGET_COLS
 
 SPANS = {"last": 1, "quarter": 3, "year": 12}
@@ -55,6 +56,18 @@ def activity_features(keys: DataFrame, activity: DataFrame) -> tuple[DataFrame,
     return wanted.join(features, ["client_id", "m"], "left").fillna(0.0, subset=names).drop("m"), names
 
 
+def saved_model(rows: DataFrame, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model written to the work folder and read back.
+
+    A model fresh from its fit holds a summary and, through it, the session.
+    Tasks that score with it would have to carry the session along, which fails
+    once any query of the session has observed its rows.
+    """
+    path = fresh_output(rows.sparkSession, "propensity_model")
+    model.write().save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def fit_and_score(rows: DataFrame, features: list[str], fitted: str = "train", penalty: float = 1e-4) -> DataFrame:
     """Add ``score_<target>`` for every target: its probability by a logistic regression on the ``fitted`` rows.
 
@@ -73,7 +86,7 @@ def fit_and_score(rows: DataFrame, features: list[str], fitted: str = "train", p
             continue
         model = LogisticRegression(featuresCol="_features", labelCol=c, probabilityCol="_p", rawPredictionCol="_raw",
                                    predictionCol="_class", regParam=penalty, maxIter=200, tol=1e-9).fit(train.select("_features", c))
-        packed = (model.transform(packed).withColumn(f"score_{c}", vector_to_array("_p")[1]).drop("_p", "_raw", "_class"))
+        packed = (saved_model(rows, model).transform(packed).withColumn(f"score_{c}", vector_to_array("_p")[1]).drop("_p", "_raw", "_class"))
     return packed.drop("_features")
 
 

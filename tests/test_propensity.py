@@ -4,6 +4,8 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from compare import duck
 from monthpanel.operators import propensity
@@ -61,3 +63,14 @@ def test_ranking_quality_needs_both_outcomes(spark):
     assert found["val", "target_1"] == (10, 5, 1.0)
     assert found["val", "target_2"] == (10, 0, None) and found["val", "target_3"] == (10, 10, None)
     assert found["test", "target_1"] == (0, 0, None)
+
+
+def test_scores_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = [("train", float(i % 4), int(i % 4 > 1 or i == 0), i % 2, 0, 1) for i in range(40)]
+    df = spark.createDataFrame(rows, "type string, x double, " + ", ".join(f"{c} int" for c in PRODUCTS))
+    found = propensity.fit_and_score(df, ["x"]).collect()
+    assert sum(r.score_target_1 for r in found) == pytest.approx(21, abs=0.01)
+    assert {(r.score_target_3, r.score_target_4) for r in found} == {(0.0, 1.0)}
