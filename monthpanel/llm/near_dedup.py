@@ -15,6 +15,7 @@ from monthpanel.llm.shingles import shingle_hashes, word_hashes
 from monthpanel.plans.common import materialise
 
 RUN, SHORT_RUN, SHORT, TINY = 4, 2, 15, 10
+FREQUENT_TEXTS, FREQUENT = 20_000, 200_000  # texts looked at for frequent shingles, and how many of these are kept
 CHUNK_BYTES = 2 << 20  # the shingles of a chunk take ten times its size
 
 
@@ -68,17 +69,17 @@ def union_estimate(a: Column, b: Column, k: int) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, low: DataFrame, size: int, percent: int, k: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole shingle sets reach a similarity of ``percent``.
-
-    Sketches discard what lies four standard deviations of their estimate below;
-    only the texts that are left are read again.
-    """
+def likely_links(pairs: DataFrame, low: DataFrame, percent: int, k: int) -> DataFrame:
+    """The pairs (``id``, ``head``) as ``a`` < ``b``, without those whose sketches put them four standard deviations too low."""
     least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / k) ** 0.5
-    likely = (pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-              .join(low.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
-              .join(low.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
-              .where(union_estimate(F.col("x"), F.col("y"), k) >= least).select("a", "b"))
+    return (pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+            .join(low.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
+            .join(low.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
+            .where(union_estimate(F.col("x"), F.col("y"), k) >= least).select("a", "b"))
+
+
+def confirmed_links(docs: DataFrame, likely: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole shingle sets reach a similarity of ``percent``; only their texts are read again."""
     likely = materialise(docs.sparkSession, likely, "near_candidates")
     named = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     sets = shingle_sets(docs.join(named, "id", "left_semi"), "id", "text", size).dropDuplicates(["id"])
@@ -112,6 +113,68 @@ def pairs_between_groups(lists: DataFrame, roots: DataFrame, percent: int, shift
     return members.join(heads, ["key", "class"]).where("member.id <> first.id").select(F.col("first.id").alias("head"), "member.id")
 
 
+def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Shingles that several of some 20,000 texts have, sorted.
+
+    They only decide which shingles come last in ``prefixes``.  Any choice gives
+    the same links; a good one keeps the lists of common shingles short.
+    """
+    share = docs.count() // FREQUENT_TEXTS + 1
+    some = docs.where(F.pmod(F.xxhash64(F.lit("frequent"), "id"), F.lit(share)) == 0)
+    counts = (shingle_sets(some, "id", "text", size).select(F.explode("shingles").alias("value"))
+              .groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 2"))
+    top = counts.orderBy(F.desc("n"), "value").limit(FREQUENT).toPandas()
+    return np.sort(top["value"].to_numpy(np.int64))
+
+
+def prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``id``, ``n`` and ``prefix``: the first shingles of each set in an order that has ``frequent`` ones last.
+
+    Sets with a similarity of ``percent`` share that part of the larger one.  A
+    prefix is one shingle longer than the rest of its set, so two prefixes of
+    such sets have at least one shingle in common.
+    """
+    def work(texts: list[str]) -> list[pa.Array]:
+        sizes, out = [], []
+        for text in texts:
+            whole = np.unique(shingle_hashes(word_hashes(text), size).view(np.int64))
+            late = np.isin(whole, frequent, assume_unique=True).astype(np.uint64) << np.uint64(62)
+            ranked = np.sort((whole.view(np.uint64) >> np.uint64(2) | late).view(np.int64))
+            sizes.append(len(whole))
+            out.append(ranked[:len(whole) - -(-len(whole) * percent // 100) + 1])
+        return [pa.array(sizes, pa.int64()), _lists(out)]
+
+    return map_texts(docs, "id", "text", work, "n long, prefix array<long>", CHUNK_BYTES)
+
+
+def remaining_pairs(first: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of entries in different groups whose similarity can reach ``percent``.
+
+    ``first`` holds the ``prefixes``.  Entries meet in the lists of the shingles
+    of their prefixes.  In each list the members outside its largest group are
+    compared with all others, so a large group is never compared with itself.
+    What is dropped cannot be a link: by the places of the common shingle in
+    both orders, or by the shingles that only one of the prefixes has.
+    """
+    need = F.lit(percent) / (100 + percent)
+    postings = (first.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                .select("id", "n", F.coalesce("root", "id").alias("root"), F.posexplode("prefix").alias("place", "key")))
+    mixed = (postings.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
+             .groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("top"), F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1").select("key", "top"))
+    lists = materialise(first.sparkSession, postings.join(mixed, "key"), "near_prefix_lists")
+    x = lists.where("root <> top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("id", "n", "root", "place")])
+    most = F.least("place", "place_x") + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
+    met = (x.join(lists, "key").where((F.col("root") != F.col("root_x")) & (most + 1e-6 >= need * (F.col("n") + F.col("n_x"))))
+           .select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct())
+    both = (met.join(first.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("prefix").alias("x")), "a")
+            .join(first.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("prefix").alias("y")), "b")
+            .withColumn("last", F.least(F.element_at("x", -1), F.element_at("y", -1))))
+    seen = [F.filter(c, lambda value: value <= F.col("last")) for c in ("x", "y")]
+    apart = F.size(seen[0]) + F.size(seen[1]) - 2 * F.size(F.array_intersect(*seen))
+    return both.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80,
                     k: int = 64) -> DataFrame:
     """Group texts whose sets of ``size``-word shingles are linked by a Jaccard similarity of ``percent`` or more.
@@ -126,6 +189,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        more rounds one member of every group found so far is compared with that
        of another group of like size in the same list.  These rounds too cost no
        more than the lists are long.
+    5. What sketches missed is found without chance: entries of different groups
+       are compared wherever the rarest shingles of both sets meet.
 
     A text with fewer than ``size`` words is one shingle; a null text or one
     without words has an empty set and is linked with nothing.  Rows without an
@@ -147,11 +212,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weight = lists.groupBy("id").agg(F.sum("n").alias("weight"))
     heads = lists.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("head"))
     pairs = lists.join(heads, "key").where("id <> head").select("head", "id")
-    links = confirmed_links(docs, pairs, low, size, percent, k)
+    links = confirmed_links(docs, likely_links(pairs, low, percent, k), size, percent)
     roots = connected_components(links)
     for shift in (0, 1):
-        links = links.union(confirmed_links(docs, pairs_between_groups(lists, roots, percent, shift), low, size, percent, k))
+        pairs = pairs_between_groups(lists, roots, percent, shift)
+        links = links.union(confirmed_links(docs, likely_links(pairs, low, percent, k), size, percent))
         roots = connected_components(links)
+    texts = docs.join(single.select("id"), "id", "left_semi")
+    first = prefixes(texts, size, percent, frequent_shingles(texts, size)).dropDuplicates(["id"])
+    first = materialise(spark, first, "near_prefixes")
+    links = links.union(confirmed_links(docs, remaining_pairs(first, roots, percent), size, percent))
+    roots = connected_components(links)
 
     groups = (entries.join(roots.withColumnRenamed("node", "entry"), "entry", "left")
               .select("same", F.coalesce("root", "entry").alias("root")))

@@ -67,6 +67,21 @@ def test_made_up_chains_and_large_groups(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_do_not_depend_on_the_sketch(spark):
+    """Made-up texts in pairs near the threshold, with sketches too short to show that they are alike."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(7))
+    rows = []
+    for pair in range(150):
+        one = [word() for _ in range(120)]
+        other = list(one)
+        for at in rng.sample(range(4, 115, 5), 3):
+            other[at] = word()
+        rows += [(2 * pair, " ".join(one)), (2 * pair + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates(docs, size=4, k=6).collect())) == brute(rows, 4)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(300, 200), (200, 250), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in connected_components(edges).collect()}
