@@ -21,7 +21,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = geo.monthly_counts(_events(spark, tables_dir), cluster_by_client=True)
+    counts = geo.monthly_counts(_events(spark, tables_dir))
     return geo.per_client_cell(geo.to_windows(counts))
 
 
@@ -31,13 +31,13 @@ def _month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of the calendar year and distinct visitors per cell level, cell, report month and window."""
-    counts = geo.monthly_counts(_events(spark, tables_dir), lookback=1, cluster_by_client=True)
-    return geo.cell_traffic(geo.per_client_cell(geo.to_windows(counts)))
+    counts = geo.monthly_counts(_events(spark, tables_dir), lookback=1)
+    return geo.cell_traffic(geo.per_client_cell(geo.to_windows(counts, gather="cell_id")))
 
 
 def cell_traffic_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell visits and visitors with the legacy window bounds."""
-    return geo.cell_traffic(geo.legacy_windows(_events(spark, tables_dir)))
+    return geo.cell_traffic(geo.legacy_windows(_events(spark, tables_dir), gather="cell_id"))
 
 
 def client_cell_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +169,6 @@ def geo_features_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_top_cells_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's main level-4 cell of the month and of the half-year, months without visits filled with medians."""
-    counts = geo.monthly_counts(_events(spark, tables_dir), levels=(4,), cluster_by_client=True)
+    counts = geo.monthly_counts(_events(spark, tables_dir), levels=(4,))
     profile = geo.client_geo_profile(geo.per_client_cell(geo.to_windows(counts)))
     return geo.top_cells_filled(materialise(spark, profile, "main_cells"))

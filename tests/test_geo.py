@@ -122,3 +122,11 @@ def test_approx_source_sizes_within_five_percent(spark, data_root):
     for source, sql in exact.items():
         want = con.sql(sql).fetchall()[0][0]
         assert abs(got[source] - want) <= 0.05 * want
+
+
+def test_visits_are_not_moved_again_for_each_window(spark, sf001):
+    visits = spark.read.parquet(os.path.join(sf001, "geo_events.parquet"))
+    for windowed in (geo.legacy_windows(visits), geo.per_client_cell(geo.to_windows(geo.monthly_counts(visits)))):
+        plan = windowed._jdf.queryExecution().executedPlan().toString()
+        spread_out = plan[:plan.index("Generate ")]
+        assert "Exchange" not in spread_out and "Aggregate" not in spread_out
