@@ -138,7 +138,7 @@ def prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
         sizes, out = [], []
         for text in texts:
             whole = np.unique(shingle_hashes(word_hashes(text), size).view(np.int64))
-            late = np.isin(whole, frequent, assume_unique=True).astype(np.uint64) << np.uint64(62)
+            late = (np.searchsorted(frequent, whole, "right") > np.searchsorted(frequent, whole)).astype(np.uint64) << np.uint64(62)
             ranked = np.sort((whole.view(np.uint64) >> np.uint64(2) | late).view(np.int64))
             sizes.append(len(whole))
             out.append(ranked[:len(whole) - -(-len(whole) * percent // 100) + 1])
@@ -159,13 +159,14 @@ def remaining_pairs(first: DataFrame, roots: DataFrame, percent: int) -> DataFra
     need = F.lit(percent) / (100 + percent)
     postings = (first.join(roots.withColumnRenamed("node", "id"), "id", "left")
                 .select("id", "n", F.coalesce("root", "id").alias("root"), F.posexplode("prefix").alias("place", "key")))
+    # Most shingles stay within one group; the columns for the comparison move only for the others.
+    crossing = postings.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    postings = materialise(first.sparkSession, postings.join(crossing, "key", "left_semi"), "near_prefix_postings")
     mixed = (postings.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
-             .groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("top"), F.count(F.lit(1)).alias("groups"))
-             .where("groups > 1").select("key", "top"))
-    lists = materialise(first.sparkSession, postings.join(mixed, "key"), "near_prefix_lists")
-    x = lists.where("root <> top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("id", "n", "root", "place")])
+             .groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("top")))
+    x = postings.join(mixed, "key").where("root <> top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("id", "n", "root", "place")])
     most = F.least("place", "place_x") + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
-    met = (x.join(lists, "key").where((F.col("root") != F.col("root_x")) & (most + 1e-6 >= need * (F.col("n") + F.col("n_x"))))
+    met = (x.join(postings, "key").where((F.col("root") != F.col("root_x")) & (most + 1e-6 >= need * (F.col("n") + F.col("n_x"))))
            .select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct())
     both = (met.join(first.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("prefix").alias("x")), "a")
             .join(first.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("prefix").alias("y")), "b")
@@ -218,8 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = pairs_between_groups(lists, roots, percent, shift)
         links = links.union(confirmed_links(docs, likely_links(pairs, low, percent, k), size, percent))
         roots = connected_components(links)
-    texts = docs.join(single.select("id"), "id", "left_semi")
-    first = prefixes(texts, size, percent, frequent_shingles(texts, size)).dropDuplicates(["id"])
+    first = prefixes(docs, size, percent, frequent_shingles(docs, size)).join(single.select("id"), "id", "left_semi").dropDuplicates(["id"])
     first = materialise(spark, first, "near_prefixes")
     links = links.union(confirmed_links(docs, remaining_pairs(first, roots, percent), size, percent))
     roots = connected_components(links)
