@@ -12,7 +12,7 @@ from monthpanel.operators.stats import exact_median
 from monthpanel.plans.common import clean_all_labels, labels_train, materialise
 from monthpanel.plans.sampling_jobs import build_training_sample
 from monthpanel.session import fresh_output
-from monthpanel.sources.schemas import GEO_LEVELS
+from monthpanel.sources.schemas import GEO_LEVELS, TARGET_COLS
 from monthpanel.sources.tables import read_table, write_csv
 
 
@@ -20,8 +20,8 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "geo_events")
 
 
-def _windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = geo.monthly_counts(_events(spark, tables_dir))
+def _windowed(spark: SparkSession, tables_dir: str, levels: tuple[int, ...] = GEO_LEVELS) -> DataFrame:
+    counts = geo.monthly_counts(_events(spark, tables_dir), levels)
     return geo.per_client_cell(geo.to_windows(counts))
 
 
@@ -31,13 +31,12 @@ def _month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of the calendar year and distinct visitors per cell level, cell, report month and window."""
-    counts = geo.monthly_counts(_events(spark, tables_dir), lookback=1)
-    return geo.cell_traffic(geo.per_client_cell(geo.to_windows(counts, gather="cell_id")))
+    return geo.monthly_cell_traffic(_month_counts(spark, tables_dir))
 
 
 def cell_traffic_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell visits and visitors with the legacy window bounds."""
-    return geo.cell_traffic(geo.legacy_windows(_events(spark, tables_dir), gather="cell_id"))
+    return geo.monthly_cell_traffic(geo.legacy_counts(_events(spark, tables_dir)))
 
 
 def client_cell_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def cell_label_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level-4 cell traffic and visitors' label sums for the month and half-year windows."""
     sums = geo.window_label_sums(clean_all_labels(spark, tables_dir))
-    return geo.cell_label_rates(_windowed(spark, tables_dir), sums)
+    return geo.cell_label_rates(_windowed(spark, tables_dir, levels=(4,)), sums)
 
 
 def top_cell_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,18 +135,25 @@ def visit_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
 def monthly_geo_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cell label stats, client cell shares and top cells per level as nine headed CSV tables.
 
-    The visits are read once, for the monthly counts that all tables come from.
+    The visits are read once.  A client's monthly counts get their shares, ranks
+    and labels where they lie and are stored that way, so that the tables are
+    written from them without another shuffle of clients' rows.
     Returns each table's name, level, folder and number of rows, as counted while it was written.
     """
-    monthly = materialise(spark, _month_counts(spark, tables_dir), "monthly_cell_counts", partition_by=["cell_level"])
-    labels = clean_labels(labels_train(spark, tables_dir))
+    labels = geo.labels_at_month_end(clean_labels(labels_train(spark, tables_dir)))
+    monthly = _month_counts(spark, tables_dir)
+    ranked = geo.ranked_cells(geo.client_cell_shares(monthly))
+    month = month_index(F.col("report_next_end")) - 1
+    labelled = geo.beside_client(ranked.withColumn("fm", month), labels, F.col("fm"), TARGET_COLS)
+    stored = materialise(spark, labelled, "monthly_cell_counts", partition_by=["cell_level"])
     base = fresh_output(spark, "monthly_geo_tables")
     written = []
     for level in GEO_LEVELS:
-        counts = monthly.where(F.col("cell_level") == level)
-        shares = geo.client_cell_shares(counts)
-        for name, table in (("cell_stats", geo.cell_label_stats(counts, labels)), ("client_shares", shares),
-                            ("top_cells", geo.top_cells(shares).drop("rank"))):
+        rows = stored.where(F.col("cell_level") == level)
+        shares = rows.drop("rank", "fm", *TARGET_COLS)
+        stats = geo.labelled_cell_stats(rows.withColumnsRenamed({"fm": "em", "freq": "visits"}))
+        for name, table in (("cell_stats", stats), ("client_shares", shares),
+                            ("top_cells", shares.where(rows["rank"] == 1))):
             seen = Observation()
             path = write_csv(table.drop("cell_level").observe(seen, F.count(F.lit(1)).alias("rows")), f"{base}/{name}_{level}")
             written.append((name, level, path, seen.get["rows"]))
@@ -169,6 +175,5 @@ def geo_features_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_top_cells_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's main level-4 cell of the month and of the half-year, months without visits filled with medians."""
-    counts = geo.monthly_counts(_events(spark, tables_dir), levels=(4,))
-    profile = geo.client_geo_profile(geo.per_client_cell(geo.to_windows(counts)))
+    profile = geo.client_geo_profile(_windowed(spark, tables_dir, levels=(4,)))
     return geo.top_cells_filled(materialise(spark, profile, "main_cells"))

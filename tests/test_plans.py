@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from monthpanel.operators import history
+from monthpanel.operators import geo, history
 from monthpanel.plans import audit_jobs, geo_jobs, history_jobs, sampling_jobs, transaction_jobs, vector_jobs
 from monthpanel.plans.common import clean_all_labels
 
@@ -31,3 +31,13 @@ def test_history_plan_size_independent_of_months(spark, sf0001):
     three_years = _plan(history.client_history(labels, first_month="2021-01", last_month="2023-12"))
     assert len(one_year.splitlines()) == len(three_years.splitlines())
     assert re.sub(r"[0-9#]+", "", one_year).count("Exchange") == re.sub(r"[0-9#]+", "", three_years).count("Exchange")
+
+
+def _moves_windows(plan):
+    """Whether rows of clients' windows are sorted or moved to be joined or added up."""
+    return "SortAggregate" in plan or re.search(r"Join \[client_id#\d+, fm|hashpartitioning\(client_id#\d+, fm#\d+, time_window#\d+, cell_level", plan)
+
+
+def test_windows_stay_where_the_counts_of_the_client_lie(spark, sf0001):
+    visits = geo_jobs._events(spark, sf0001)
+    assert not _moves_windows(_plan(geo.legacy_geo_features(visits, clean_all_labels(spark, sf0001))))
