@@ -130,3 +130,13 @@ def test_visits_are_not_moved_again_for_each_window(spark, sf001):
         plan = windowed._jdf.queryExecution().executedPlan().toString()
         spread_out = plan[:plan.index("Generate ")]
         assert "Exchange" not in spread_out and "Aggregate" not in spread_out
+
+
+def test_cells_add_up_their_visitors_without_client_rows(spark):
+    # Made-up visits around the legacy bounds: a month's last day, the half-year's first and last day, a long gap.
+    days = ["2022-01-31 10:00:00", "2022-02-28 00:00:00", "2022-03-31 12:00:00", "2022-09-30 01:00:00", "2022-12-31 08:00:00"]
+    rows = [(c, dt.datetime.fromisoformat(d), 1 + i % 2, 5, None) for c in "abc" for i, d in enumerate(days) if (c, i) != ("b", 2)]
+    visits = spark.createDataFrame(rows, GEO_EVENTS)
+    for counts in (geo.legacy_counts(visits), geo.monthly_counts(visits)):
+        want = geo.cell_traffic(geo.per_client_cell(geo.to_windows(counts))).collect()
+        assert want and sorted(geo.monthly_cell_traffic(counts).collect()) == sorted(want)
