@@ -41,3 +41,7 @@ def _moves_windows(plan):
 def test_windows_stay_where_the_counts_of_the_client_lie(spark, sf0001):
     visits = geo_jobs._events(spark, sf0001)
     assert not _moves_windows(_plan(geo.legacy_geo_features(visits, clean_all_labels(spark, sf0001))))
+
+
+def test_visitors_labels_are_joined_where_the_counts_lie(spark, sf0001):
+    assert not _moves_windows(_plan(geo_jobs.cell_label_rates(spark, sf0001)))
