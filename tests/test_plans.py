@@ -45,3 +45,8 @@ def test_windows_stay_where_the_counts_of_the_client_lie(spark, sf0001):
 
 def test_visitors_labels_are_joined_where_the_counts_lie(spark, sf0001):
     assert not _moves_windows(_plan(geo_jobs.cell_label_rates(spark, sf0001)))
+
+
+def test_cell_shares_need_no_further_move_of_the_counts(spark, sf0001):
+    plan = _plan(geo.ranked_cells(geo_jobs.client_cell_shares(spark, sf0001)))
+    assert plan.count("Exchange hashpartitioning") == 2
