@@ -50,3 +50,8 @@ def test_visitors_labels_are_joined_where_the_counts_lie(spark, sf0001):
 def test_cell_shares_need_no_further_move_of_the_counts(spark, sf0001):
     plan = _plan(geo.ranked_cells(geo_jobs.client_cell_shares(spark, sf0001)))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("levels", [(4,)])
+def test_profiles_form_without_sorting_window_rows(spark, sf0001, levels):
+    assert not _moves_windows(_plan(geo.client_geo_profile(geo_jobs._windowed(spark, sf0001, levels=levels))))
