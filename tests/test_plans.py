@@ -52,6 +52,6 @@ def test_cell_shares_need_no_further_move_of_the_counts(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-@pytest.mark.parametrize("levels", [(4,)])
+@pytest.mark.parametrize("levels", [(4,), (4, 5, 6)])
 def test_profiles_form_without_sorting_window_rows(spark, sf0001, levels):
     assert not _moves_windows(_plan(geo.client_geo_profile(geo_jobs._windowed(spark, sf0001, levels=levels))))
