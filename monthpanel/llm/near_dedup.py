@@ -15,7 +15,8 @@ from monthpanel.llm.shingles import shingle_hashes, word_hashes
 from monthpanel.plans.common import materialise
 
 RUN, SHORT_RUN, SHORT, TINY = 4, 2, 15, 10
-FREQUENT_TEXTS, FREQUENT = 20_000, 200_000  # texts looked at for frequent shingles, and how many of these are kept
+PART = 0.3  # of the range of hashes: enough to tell most texts that are like no other
+PARITY_WORDS = 8  # of 64 bits
 CHUNK_BYTES = 2 << 20  # the shingles of a chunk take ten times its size
 
 
@@ -24,23 +25,47 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rows), pa.int64()))
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """``id`` and ``shingles``: the sorted distinct shingle hashes of each whole text."""
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each value of the shingles' lowest bits, whether an odd number of them has it.
+
+    Two sets differ in at least as many shingles as these bits differ.
+    """
+    odd = np.bincount(shingles & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """``id``, ``n_shingles``, ``parity`` and ``shingles``: the sorted distinct shingle hashes of each whole text."""
     def work(texts: list[str]) -> list[pa.Array]:
-        return [_lists([np.unique(shingle_hashes(word_hashes(t), size).view(np.int64)) for t in texts])]
+        whole = [np.unique(shingle_hashes(word_hashes(t), size).view(np.int64)) for t in texts]
+        return [pa.array([len(s) for s in whole], pa.int64()), _lists([parity(s) for s in whole]), _lists(whole)]
+
+    return map_texts(docs, "id", "text", work, "n_shingles long, parity array<long>, shingles array<long>", CHUNK_BYTES)
 
-    return map_texts(docs, id_col, text_col, work, "shingles array<long>", CHUNK_BYTES).withColumnRenamed(id_col, "id")
 
+def set_digests(docs: DataFrame, size: int) -> DataFrame:
+    """``id``, ``n_shingles``, ``same`` (a digest of the whole set) and ``part`` (its hashes in the lowest ``PART`` of their range)."""
+    end = int(PART * 2 ** 64) - 2 ** 63
 
-def sketches(docs: DataFrame, id_col: str, text_col: str, size: int, k: int) -> DataFrame:
-    """``id``, ``n_shingles``, ``same`` (a digest of the whole set) and ``sketch`` (its k smallest hashes)."""
     def work(texts: list[str]) -> list[pa.Array]:
         whole = [np.unique(shingle_hashes(word_hashes(t), size).view(np.int64)) for t in texts]
         return [pa.array([len(s) for s in whole], pa.int64()), pa.array([sha256(s).hexdigest() for s in whole], pa.string()),
-                _lists([s[:k] for s in whole])]
+                _lists([s[:np.searchsorted(s, end)] for s in whole])]
+
+    return map_texts(docs, "id", "text", work, "n_shingles long, same string, part array<long>", CHUNK_BYTES)
 
-    found = map_texts(docs, id_col, text_col, work, "n_shingles long, same string, sketch array<long>", CHUNK_BYTES)
-    return found.withColumnRenamed(id_col, "id")
+
+def linkable(sets: DataFrame, shingles: str, percent: int) -> DataFrame:
+    """The ``id`` of sets that can have a link, judged by the hashes in the column ``shingles``.
+
+    A set with a link shares ``percent`` of its shingles with one other set, so
+    at most the rest of them can be in no other set at all.
+    """
+    alone = (sets.select("id", F.explode(shingles).alias("value")).groupBy("value")
+             .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+             .groupBy("id").agg(F.count(F.lit(1)).alias("alone")))
+    return (sets.select("id", "n_shingles").distinct().join(alone, "id", "left")
+            .where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)).select("id"))
 
 
 def sketch_keys(sketch: Column, n_shingles: Column) -> Column:
@@ -78,18 +103,14 @@ def likely_links(pairs: DataFrame, low: DataFrame, percent: int, k: int) -> Data
             .where(union_estimate(F.col("x"), F.col("y"), k) >= least).select("a", "b"))
 
 
-def confirmed_links(docs: DataFrame, likely: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole shingle sets reach a similarity of ``percent``; only their texts are read again."""
-    likely = materialise(docs.sparkSession, likely, "near_candidates")
-    named = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    sets = shingle_sets(docs.join(named, "id", "left_semi"), "id", "text", size).dropDuplicates(["id"])
-    sets = materialise(docs.sparkSession, sets, "near_sets")
+def confirmed_links(sets: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole shingle sets reach a similarity of ``percent``."""
     both = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("common"),
                     (F.size("x") + F.size("y")).cast("long").alias("total")))
     linked = both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
-    return materialise(docs.sparkSession, linked, "near_links")
+    return materialise(sets.sparkSession, linked, "near_links")
 
 
 def pairs_between_groups(lists: DataFrame, roots: DataFrame, percent: int, shift: int) -> DataFrame:
@@ -113,67 +134,55 @@ def pairs_between_groups(lists: DataFrame, roots: DataFrame, percent: int, shift
     return members.join(heads, ["key", "class"]).where("member.id <> first.id").select(F.col("first.id").alias("head"), "member.id")
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles that several of some 20,000 texts have, sorted.
+def crossing_prefixes(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which sets of different groups must meet if they are linked, a row each.
 
-    They only decide which shingles come last in ``prefixes``.  Any choice gives
-    the same links; a good one keeps the lists of common shingles short.
-    """
-    share = docs.count() // FREQUENT_TEXTS + 1
-    some = docs.where(F.pmod(F.xxhash64(F.lit("frequent"), "id"), F.lit(share)) == 0)
-    counts = (shingle_sets(some, "id", "text", size).select(F.explode("shingles").alias("value"))
-              .groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 2"))
-    top = counts.orderBy(F.desc("n"), "value").limit(FREQUENT).toPandas()
-    return np.sort(top["value"].to_numpy(np.int64))
+    Shingles are ordered by the number of sets that have them, those found in
+    one group only before all others.  Sets with a similarity of ``percent``
+    share that part of the larger one, and a prefix is one shingle longer than
+    the rest of its set, so the prefixes of two such sets have a shingle in
+    common.  Sets with too many shingles that no other group has are left out.
 
-
-def prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id``, ``n`` and ``prefix``: the first shingles of each set in an order that has ``frequent`` ones last.
-
-    Sets with a similarity of ``percent`` share that part of the larger one.  A
-    prefix is one shingle longer than the rest of its set, so two prefixes of
-    such sets have at least one shingle in common.
+    Returns ``id``, ``root``, ``n_shingles``, ``parity``, ``alone`` (the number
+    of shingles that no other group has), ``key`` and ``place`` (its position
+    after those).
     """
-    def work(texts: list[str]) -> list[pa.Array]:
-        sizes, out = [], []
-        for text in texts:
-            whole = np.unique(shingle_hashes(word_hashes(text), size).view(np.int64))
-            late = (np.searchsorted(frequent, whole, "right") > np.searchsorted(frequent, whole)).astype(np.uint64) << np.uint64(62)
-            ranked = np.sort((whole.view(np.uint64) >> np.uint64(2) | late).view(np.int64))
-            sizes.append(len(whole))
-            out.append(ranked[:len(whole) - -(-len(whole) * percent // 100) + 1])
-        return [pa.array(sizes, pa.int64()), _lists(out)]
-
-    return map_texts(docs, "id", "text", work, "n long, prefix array<long>", CHUNK_BYTES)
-
-
-def remaining_pairs(first: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """All pairs (``a``, ``b``) of entries in different groups whose similarity can reach ``percent``.
-
-    ``first`` holds the ``prefixes``.  Entries meet in the lists of the shingles
-    of their prefixes.  In each list the members outside its largest group are
-    compared with all others, so a large group is never compared with itself.
-    What is dropped cannot be a link: by the places of the common shingle in
-    both orders, or by the shingles that only one of the prefixes has.
+    grouped = (sets.join(roots.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", F.coalesce("root", "id").alias("root"), "n_shingles", "parity", "shingles"))
+    values = grouped.select("id", "root", F.explode("shingles").alias("key"))
+    crossing = (values.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"))
+                .where("low < high").select("key", "members"))
+    ranked = (values.join(crossing, "key").groupBy("id")
+              .agg(F.array_sort(F.collect_list(F.struct("members", "key"))).alias("ranked")))
+    rest = F.floor(F.col("n_shingles") * (100 - percent) / 100 + 1e-9).cast("int")
+    return (grouped.drop("shingles").join(ranked, "id").withColumn("alone", F.col("n_shingles").cast("int") - F.size("ranked"))
+            .where(F.col("alone") <= rest)
+            .select("id", "root", "n_shingles", "parity", "alone",
+                    F.posexplode(F.slice("ranked.key", F.lit(1), rest + 1 - F.col("alone"))).alias("place", "key")))
+
+
+def remaining_pairs(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of sets in different groups whose similarity can reach ``percent``.
+
+    Sets meet in the lists of the shingles of their prefixes.  In each list the
+    members outside its largest group are compared with all others, so a large
+    group is never compared with itself.  What is dropped cannot be a link: by
+    the places of the common shingle in both orders, where those that no other
+    group has count as different, or by the parities.
     """
-    need = F.lit(percent) / (100 + percent)
-    postings = (first.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                .select("id", "n", F.coalesce("root", "id").alias("root"), F.posexplode("prefix").alias("place", "key")))
-    # Most shingles stay within one group; the columns for the comparison move only for the others.
-    crossing = postings.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    postings = materialise(first.sparkSession, postings.join(crossing, "key", "left_semi"), "near_prefix_postings")
+    postings = materialise(sets.sparkSession, crossing_prefixes(sets, roots, percent), "near_prefixes")
     mixed = (postings.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
-             .groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("top")))
-    x = postings.join(mixed, "key").where("root <> top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("id", "n", "root", "place")])
-    most = F.least("place", "place_x") + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
-    met = (x.join(postings, "key").where((F.col("root") != F.col("root_x")) & (most + 1e-6 >= need * (F.col("n") + F.col("n_x"))))
-           .select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct())
-    both = (met.join(first.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("prefix").alias("x")), "a")
-            .join(first.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("prefix").alias("y")), "b")
-            .withColumn("last", F.least(F.element_at("x", -1), F.element_at("y", -1))))
-    seen = [F.filter(c, lambda value: value <= F.col("last")) for c in ("x", "y")]
-    apart = F.size(seen[0]) + F.size(seen[1]) - 2 * F.size(F.array_intersect(*seen))
-    return both.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+             .groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("top"), F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1").select("key", "top"))
+    x = postings.join(mixed, "key").where("root <> top").select("key", *[F.col(c).alias(f"{c}_x") for c in postings.columns if c != "key"])
+    after = [F.col(f"n_shingles{c}") - F.col(f"alone{c}") - F.col(f"place{c}") for c in ("", "_x")]
+    most = F.least("place", "place_x") + F.least(*after)
+    total = F.col("n_shingles") + F.col("n_shingles_x")
+    apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_x")[i])) for i in range(PARITY_WORDS))
+    return (x.join(postings, "key")
+            .where((F.col("root") != F.col("root_x")) & (most * (100 + percent) >= total * percent)
+                   & (apart * (100 + percent) <= total * (100 - percent)))
+            .select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80,
@@ -181,11 +190,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group texts whose sets of ``size``-word shingles are linked by a Jaccard similarity of ``percent`` or more.
 
     1. Texts with the same shingle set become one entry, however many there are.
+       Entries with too many shingles that no other entry has are linked with
+       nothing; a part of the shingles tells most of them.  Only the others go on.
     2. Inverted lists bring together entries with a common key.  Each entry is
        compared only with the head of its lists, the entry that shares most
        with the others, so n copies cost n comparisons and not n squared.
-    3. The sketches of both sides estimate the similarity of their union and
-       discard pairs far below the threshold.  The full sets decide the rest.
+    3. The sketches of both sides, their ``k`` smallest hashes, estimate the
+       similarity of their union and discard pairs far below the threshold.
+       The full sets decide the rest.
     4. Entries can be linked with each other but not with their head.  In two
        more rounds one member of every group found so far is compared with that
        of another group of like size in the same list.  These rounds too cost no
@@ -202,26 +214,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = materialise(spark, sketches(docs, "id", "text", size, k), "near_sketches")
-    entries = found.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("entry"))
+    found = materialise(spark, set_digests(docs, size), "near_digests")
+    entries = materialise(spark, found.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("entry")), "near_entries")
     single = found.join(entries.select(F.col("entry").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    low = found.select("id", "sketch").dropDuplicates(["id"])
+    some = materialise(spark, linkable(single, "part", percent), "near_linkable")
+    sets = materialise(spark, shingle_sets(docs.join(some, "id", "left_semi"), size).dropDuplicates(["id"]), "near_sets")
+    sets = materialise(spark, sets.join(linkable(sets, "shingles", percent), "id", "left_semi"), "near_sets")
+    low = sets.select("id", "n_shingles", F.slice("shingles", 1, k).alias("sketch"))
 
-    postings = single.select("id", "n_shingles", F.explode(sketch_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
+    postings = low.select("id", "n_shingles", F.explode(sketch_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
     shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     lists = materialise(spark, postings.join(shared, "key"), "near_lists")
     weight = lists.groupBy("id").agg(F.sum("n").alias("weight"))
     heads = lists.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("head"))
     pairs = lists.join(heads, "key").where("id <> head").select("head", "id")
-    links = confirmed_links(docs, likely_links(pairs, low, percent, k), size, percent)
+    links = confirmed_links(sets, likely_links(pairs, low, percent, k), percent)
     roots = connected_components(links)
     for shift in (0, 1):
         pairs = pairs_between_groups(lists, roots, percent, shift)
-        links = links.union(confirmed_links(docs, likely_links(pairs, low, percent, k), size, percent))
+        links = links.union(confirmed_links(sets, likely_links(pairs, low, percent, k), percent))
         roots = connected_components(links)
-    first = prefixes(docs, size, percent, frequent_shingles(docs, size)).join(single.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    first = materialise(spark, first, "near_prefixes")
-    links = links.union(confirmed_links(docs, remaining_pairs(first, roots, percent), size, percent))
+    links = links.union(confirmed_links(sets, remaining_pairs(sets, roots, percent), percent))
     roots = connected_components(links)
 
     groups = (entries.join(roots.withColumnRenamed("node", "entry"), "entry", "left")

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from monthpanel.llm.components import connected_components
-from monthpanel.llm.near_dedup import near_duplicates
+from monthpanel.llm.near_dedup import near_duplicates, remaining_pairs, shingle_sets
 
 
 def brute(rows, size, percent=80):
@@ -82,6 +82,20 @@ def test_links_do_not_depend_on_the_sketch(spark):
     assert sorted(map(tuple, near_duplicates(docs, size=4, k=6).collect())) == brute(rows, 4)
 
 
+def test_copies_too_far_apart_are_not_compared(spark):
+    """Made-up texts: 200 copies of one passage that each end in so many words of their own that none are linked."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(7))
+    passage = [word() for _ in range(170)]
+    rows = [(i, " ".join(passage + [word() for _ in range(30)])) for i in range(200)]
+    rows.append((200, rows[0][1] + " " + word()))
+    docs = spark.createDataFrame(rows, "id long, text string")
+    alone = spark.createDataFrame([], "node long, root long")
+    found = [tuple(r) for r in remaining_pairs(shingle_sets(docs, 4), alone, 80).collect()]
+    assert (0, 200) in found and len(found) <= 201
+    assert brute(rows, 4) == sorted(map(tuple, near_duplicates(docs, "id", size=4).collect()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(300, 200), (200, 250), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in connected_components(edges).collect()}
