@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from monthpanel.llm.repeats import repeat_report, shared_prefixes
+from monthpanel.llm import repeats
+from monthpanel.llm.repeats import common_keys, deal_texts, repeat_report, repeated_spans, shared_prefixes, unpack_marks
 
 
 def brute(rows, length):
@@ -60,3 +61,37 @@ def test_made_up_texts(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, start int").repartition(5)
     assert sorted(map(tuple, repeat_report(docs).collect())) == brute(rows, 50)
     assert repeat_report(docs.limit(0)).count() == 0
+
+
+def test_only_shared_keys_are_sent(spark):
+    """Texts of their own leave nothing to compare, and a passage in two of them only its own few pieces."""
+    rng = random.Random(3)
+    own = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(40)]
+    passage = "".join(rng.choices("abcdefgh ", k=200))
+
+    def sent(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+        dealt, parts = deal_texts(docs, 4000)
+        assert parts > 10
+        marks = sum(len(unpack_marks(r.marks)) for r in common_keys(dealt, parts, 3, 50).collect())
+        return marks, sorted(map(tuple, repeated_spans(dealt, parts).collect()))
+
+    assert sent(own) == (0, [])
+    marks, spans = sent([t + passage if i < 9 else t for i, t in enumerate(own)])
+    assert 0 < marks < 9 * 40
+    assert {i for i, _, _ in spans} == set(range(1, 9))
+    assert min(s for _, s, _ in spans) >= 1990 and max(e for _, _, e in spans) == 2200
+
+
+def test_short_common_strings_are_not_sorted(monkeypatch):
+    """Pieces that have only a short string in common are told apart before any suffix is sorted."""
+    rng = random.Random(4)
+    pieces = [("".join(rng.choices("abcdefgh", k=30)) + "a common string of 30 letters." + "".join(rng.choices("abcdefgh", k=15))).encode()
+              for _ in range(50)]
+    sizes = []
+    monkeypatch.setattr(repeats, "shared_prefixes", lambda data, length: sizes.append(len(data)) or shared_prefixes(data, length))
+    ids = np.arange(50)
+    assert repeats.earlier_strings(ids, ids * 0, pieces, 50) == [] and sizes == []
+    pieces[7] = b"x" + pieces[3][:60]
+    assert repeats.earlier_strings(ids, ids * 0, pieces, 50) == [(7, 1, 61)]
+    assert sizes == [len(pieces[3]) + len(pieces[7]) + 2]
